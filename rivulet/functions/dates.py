@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import col_of, strip
@@ -12,7 +12,8 @@ TWO_DIGIT_YEAR_PIVOT = 24
 
 
 def _int_part(text: Column) -> Column:
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    """Text of digits only as an integer, else NULL (one reference to the text)."""
+    return F.regexp_extract(text, "^([0-9]+)$", 1).try_cast("int")
 
 
 def safe_make_date(y: Column, m: Column, d: Column) -> Column:
@@ -22,41 +23,49 @@ def safe_make_date(y: Column, m: Column, d: Column) -> Column:
     return F.when(ok, F.when(d <= F.dayofmonth(F.last_day(first)), F.make_date(y, m, d)))
 
 
-def parse_sample_date(text, order) -> Column:
-    """Sample date text read in the file's declared order ('ymd', 'mdy', 'dmy').
+def with_sample_date(df: DataFrame, text: str, order: str, out: str) -> DataFrame:
+    """Add column ``out``: sample date text read in the file's declared order ('ymd', 'mdy', 'dmy').
 
     The text is trimmed and cut at the first blank or 'T' (dropping any clock), then split on
     '/', '-' or '_' into exactly three integer parts.  One- or two-digit years pivot at 24.
-    """
-    day_text = F.regexp_extract(strip(text), r"^([^ T]*)", 1)
-    parts = F.split(day_text, "[-/_]")
-    three = F.size(parts) == 3
-    p1, p2, p3 = (_int_part(F.get(parts, i)) for i in range(3))
-    t1, t3 = F.get(parts, 0), F.get(parts, 2)
-    order = col_of(order)
-    y_raw = F.when(order == "ymd", p1).when(order.isin("mdy", "dmy"), p3)
-    y_len = F.when(order == "ymd", F.length(t1)).otherwise(F.length(t3))
-    m = F.when(order == "ymd", p2).when(order == "mdy", p1).when(order == "dmy", p2)
-    d = F.when(order == "ymd", p3).when(order == "mdy", p2).when(order == "dmy", p1)
-    y = (F.when(y_len <= 2, F.when(y_raw >= TWO_DIGIT_YEAR_PIVOT, y_raw + 1900).otherwise(y_raw + 2000))
-         .otherwise(y_raw))
-    return F.when(three, safe_make_date(y, m, d))
-
 
-ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-US_DAY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    Built in stages where every stage refers to each input once: the optimizer may inline the
+    stages into pushed-down filters, and single references keep that copy small.
+    """
+    tmp = ["_sd_parts", "_sd_a", "_sd_b", "_sd_c", "_sd_n", "_sd_alen", "_sd_clen", "_sd_y", "_sd_ylen", "_sd_m",
+           "_sd_d", "_sd_year"]
+    df = df.withColumn("_sd_parts", F.split(F.regexp_extract(F.col(text), r"^\s*([^\sT]*)", 1), "[-/_]"))
+    df = df.withColumns({"_sd_a": F.get("_sd_parts", 0), "_sd_b": F.get("_sd_parts", 1),
+                         "_sd_c": F.get("_sd_parts", 2), "_sd_n": F.size("_sd_parts")})
+    df = df.withColumns({"_sd_alen": F.length("_sd_a"), "_sd_clen": F.length("_sd_c"),
+                         "_sd_a": _int_part(F.col("_sd_a")), "_sd_b": _int_part(F.col("_sd_b")),
+                         "_sd_c": _int_part(F.col("_sd_c"))})
+    o = F.col(order)
+    df = df.withColumns({
+        "_sd_y": F.when(F.col("_sd_n") == 3, F.when(o == "ymd", F.col("_sd_a")).when(o.isin("mdy", "dmy"), F.col("_sd_c"))),
+        "_sd_ylen": F.when(o == "ymd", F.col("_sd_alen")).otherwise(F.col("_sd_clen")),
+        "_sd_m": F.when(o.isin("ymd", "dmy"), F.col("_sd_b")).when(o == "mdy", F.col("_sd_a")),
+        "_sd_d": F.when(o == "ymd", F.col("_sd_c")).when(o == "mdy", F.col("_sd_b")).when(o == "dmy", F.col("_sd_a"))})
+    century = F.when(F.col("_sd_ylen") <= 2, F.when(F.col("_sd_y") >= TWO_DIGIT_YEAR_PIVOT, 1900).otherwise(2000)).otherwise(0)
+    df = df.withColumn("_sd_year", F.col("_sd_y") + century)
+    df = df.withColumn(out, day_from_parts(F.col("_sd_year"), F.col("_sd_m"), F.col("_sd_d")))
+    return df.drop(*tmp)
+
+
+def day_from_parts(y: Column, m: Column, d: Column) -> Column:
+    """The calendar day of integer parts; NULL when it does not exist (31 February, month 13, year 0)."""
+    return F.try_to_date(F.format_string("%04d-%02d-%02d", F.when(y >= 1, y), m, d), "yyyy-MM-dd")
+
+
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_DAY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def parse_flow_date(text) -> Column:
     """Gauge date text: 'YYYY-MM-DD' or 'M/D/YYYY'; anything else (or an impossible day) NULL."""
     t = col_of(text)
-
-    def grp(pattern, i):
-        return F.regexp_extract(t, pattern, i).try_cast("int")
-
-    iso = safe_make_date(grp(ISO_DAY, 1), grp(ISO_DAY, 2), grp(ISO_DAY, 3))
-    us = safe_make_date(grp(US_DAY, 3), grp(US_DAY, 1), grp(US_DAY, 2))
-    return F.when(t.rlike(ISO_DAY), iso).when(t.rlike(US_DAY), us)
+    return F.coalesce(F.try_to_date(F.when(t.rlike(ISO_DAY), t), "yyyy-MM-dd"),
+                      F.try_to_date(F.when(t.rlike(US_DAY), t), "M/d/yyyy"))
 
 
 def water_year(d) -> Column:

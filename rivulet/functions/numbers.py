@@ -23,22 +23,23 @@ def strip(c) -> Column:
 
 
 def parse_number(c) -> Column:
-    """Text as a finite double; NULL for blanks, codes such as NA or <LOD, NaN and infinities."""
-    text = strip(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    """Text as a double: a plain decimal number with optional outer white space, else NULL.
+
+    Blanks, codes such as NA or <LOD, NaN and Infinity do not match the pattern.  The text is
+    referenced once (one regex extract, one cast), keeping generated code small.
+    """
+    inner = NUMBER_PATTERN[1:-1]
+    return F.regexp_extract(col_of(c), r"^\s*(" + inner + r")\s*$", 1).try_cast("double")
 
 
 def amount_value(c) -> Column:
     """Chemistry amount text as a number, with the -9999 missing code turned into NULL."""
-    value = parse_number(c)
-    return F.when(value != F.lit(MISSING_AMOUNT), value)
+    return F.nullif(parse_number(c), F.lit(MISSING_AMOUNT))
 
 
 def is_malformed(c) -> Column:
-    """True for text that is present and not blank but does not read as a finite number."""
-    text = strip(c)
-    return text.isNotNull() & (text != "") & parse_number(c).isNull()
+    """True for text that is present and not blank but does not read as a number."""
+    return ~col_of(c).rlike(r"^\s*$") & parse_number(c).isNull()
 
 
 def clean_flow(c) -> Column:

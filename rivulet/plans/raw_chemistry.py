@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.dates import parse_sample_date
+from rivulet.functions.dates import with_sample_date
 from rivulet.functions.numbers import amount_value, is_malformed, strip
 from rivulet.functions.text import canonical_stream, display_variable, site_group_from_file, solute_token, unit_token
 from rivulet.functions import units as U
@@ -249,9 +249,8 @@ def parse_sample_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Sample date text read in each file's declared day-month-year order."""
     rows = chem(spark, folder)
     fmt = file_formats(spark, folder)
-    out = rows.join(fmt, "source_file", "left")
-    return out.select("source_file", "line_no", "sample_date", "date_order",
-                      parse_sample_date("sample_date", "date_order").alias("date"))
+    out = with_sample_date(rows.join(fmt, "source_file", "left"), "sample_date", "date_order", "date")
+    return out.select("source_file", "line_no", "sample_date", "date_order", "date")
 
 
 def unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:

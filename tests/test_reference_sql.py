@@ -39,3 +39,26 @@ def test_job_matches_sql(spark, request, which, name, job, sql):
     actual = to_pandas(df)
     expected = run_duckdb(folder, sql)
     assert_same_rows(actual, expected, date_cols=_date_cols(df))
+
+from rivulet.plans import harmonize as hz
+
+HARMONIZED = [
+    ("harmonize_chemistry", hz.harmonize_chemistry, hz.HARMONIZE_CHEMISTRY_SQL),
+    ("low_sample_streams", hz.low_sample_streams, hz.LOW_SAMPLE_STREAMS_SQL),
+    ("highly_censored_streams", hz.highly_censored_streams, hz.HIGHLY_CENSORED_STREAMS_SQL),
+    ("eligible_streams", hz.eligible_streams, hz.ELIGIBLE_STREAMS_SQL),
+    ("crop_years", hz.crop_years, hz.CROP_YEARS_SQL),
+    ("blank_periods", hz.blank_periods, hz.BLANK_PERIODS_SQL),
+    ("series_limits", hz.series_limits, hz.SERIES_LIMITS_SQL),
+    ("monthly_chem_ratios", hz.monthly_chem_ratios, hz.MONTHLY_CHEM_RATIOS_SQL),
+    ("export_wide_chemistry", hz.export_wide_chemistry, hz.EXPORT_WIDE_CHEMISTRY_SQL),
+    ("daily_collapse_stream", hz.daily_collapse, hz.DAILY_COLLAPSE_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", HARMONIZED, ids=[c[0] for c in HARMONIZED])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_harmonized_job_matches_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    df = job(spark, folder)
+    assert_same_rows(to_pandas(df), run_duckdb(folder, sql), date_cols=_date_cols(df))
