@@ -77,7 +77,15 @@ def _normalize(df: pd.DataFrame, date_cols) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if v == "NaN":
+            return (1, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (2, round(float(v), 6), "")
+        return (3, 0.0, str(v))
+    return tuple(one(v) for v in row)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, date_cols=(), rel=1e-6, abs_tol=1e-9):

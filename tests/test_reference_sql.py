@@ -62,3 +62,38 @@ def test_harmonized_job_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     df = job(spark, folder)
     assert_same_rows(to_pandas(df), run_duckdb(folder, sql), date_cols=_date_cols(df))
+
+from rivulet.plans import discharge as dq, runs, sites as st
+
+MORE = [
+    ("clean_negative_flow", dq.clean_negative_flow, dq.CLEAN_NEGATIVE_FLOW_SQL),
+    ("flow_to_cms", dq.flow_to_cms, dq.FLOW_TO_CMS_SQL),
+    ("harmonize_discharge", dq.harmonize_discharge, dq.HARMONIZE_DISCHARGE_SQL),
+    ("gap_fill_daily", dq.gap_fill_daily, dq.GAP_FILL_DAILY_SQL),
+    ("gap_report", dq.gap_report, dq.GAP_REPORT_SQL),
+    ("period_of_analysis", dq.period_of_analysis, dq.PERIOD_OF_ANALYSIS_SQL),
+    ("monthly_discharge_yield", dq.monthly_discharge_yield, dq.MONTHLY_DISCHARGE_YIELD_SQL),
+    ("date_parts", dq.date_parts, dq.DATE_PARTS_SQL),
+    ("shared_gage_fanout", dq.shared_gage_fanout, dq.SHARED_GAGE_FANOUT_SQL),
+    ("first_match_site", dq.first_match_site, dq.FIRST_MATCH_SITE_SQL),
+    ("coordinate_check", st.coordinate_check, st.COORDINATE_CHECK_SQL),
+    ("season_labels", st.season_labels, st.SEASON_LABELS_SQL),
+    ("site_key_diff", st.site_key_diff, st.SITE_KEY_DIFF_SQL),
+    ("drop_audit", st.drop_audit, st.DROP_AUDIT_SQL),
+    ("detection_limit_flags", st.detection_limit_flags, st.DETECTION_LIMIT_FLAGS_SQL),
+    ("common_keys", st.common_keys, st.COMMON_KEYS_SQL),
+    ("crop_to_limits", st.crop_to_limits, st.CROP_TO_LIMITS_SQL),
+    ("quality_report", st.quality_report, st.QUALITY_REPORT_SQL),
+    ("resume_pending_fits", runs.resume_pending_fits, runs.RESUME_PENDING_FITS_SQL),
+    ("next_pending_batch", runs.next_pending_batch, runs.NEXT_PENDING_BATCH_SQL),
+    ("exclusions_from_log", runs.exclusions_from_log, runs.EXCLUSIONS_FROM_LOG_SQL),
+    ("refit_changed_keys", runs.refit_changed_keys, runs.REFIT_CHANGED_KEYS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_site_and_flow_job_matches_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    df = job(spark, folder)
+    assert_same_rows(to_pandas(df), run_duckdb(folder, sql), date_cols=_date_cols(df))
