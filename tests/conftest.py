@@ -47,7 +47,7 @@ def _norm_value(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
+            return None
         return v
     if hasattr(v, "isoformat"):
         return v.isoformat()[:10] if type(v).__name__ == "date" else pd.Timestamp(v).isoformat()

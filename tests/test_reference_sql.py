@@ -97,3 +97,19 @@ def test_site_and_flow_job_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     df = job(spark, folder)
     assert_same_rows(to_pandas(df), run_duckdb(folder, sql), date_cols=_date_cols(df))
+
+from rivulet.plans import basins as bs
+
+NETWORK = [
+    ("upstream_closure", bs.upstream_closure, bs.UPSTREAM_CLOSURE_SQL),
+    ("point_in_basin", bs.point_in_basin, bs.POINT_IN_BASIN_SQL),
+    ("find_drainage_areas", bs.find_drainage_areas, bs.FIND_DRAINAGE_AREAS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", NETWORK, ids=[c[0] for c in NETWORK])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_network_job_matches_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    df = job(spark, folder)
+    assert_same_rows(to_pandas(df), run_duckdb(folder, sql), date_cols=_date_cols(df))
