@@ -54,7 +54,10 @@ def with_sample_date(df: DataFrame, text: str, order: str, out: str) -> DataFram
 
 def day_from_parts(y: Column, m: Column, d: Column) -> Column:
     """The calendar day of integer parts; NULL when it does not exist (31 February, month 13, year 0)."""
-    return F.try_to_date(F.format_string("%04d-%02d-%02d", F.when(y >= 1, y), m, d), "yyyy-MM-dd")
+    days = (F.when(m.isin(1, 3, 5, 7, 8, 10, 12), 31).when(m.isin(4, 6, 9, 11), 30)
+            .when(m == 2, F.when(((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0), 29).otherwise(28)))
+    ok = y.between(1, 9999) & (d >= 1) & (d <= days)
+    return F.when(ok, F.make_date(y, m, d))
 
 
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -61,7 +61,12 @@ def best_daily_mean(rows: DataFrame) -> DataFrame:
 
 def harmonize_chemistry(spark: SparkSession, folder: str) -> DataFrame:
     """The harmonized long chemistry master."""
-    daily = best_daily_mean(converted_rows(spark, folder))
+    return harmonize_rows(spark, folder, chem(spark, folder))
+
+
+def harmonize_rows(spark: SparkSession, folder: str, raw: DataFrame) -> DataFrame:
+    """Harmonize the given raw chemistry rows with the rule sheets of ``folder``."""
+    daily = best_daily_mean(converted_rows(spark, folder, raw))
     flagged = flag_outliers(daily, ["source_file", "lter", "stream_name", "variable"])
     return flagged.where(~F.col("is_outlier")).select(*MASTER_KEY, "units", "value")
 

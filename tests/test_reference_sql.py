@@ -113,3 +113,19 @@ def test_network_job_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     df = job(spark, folder)
     assert_same_rows(to_pandas(df), run_duckdb(folder, sql), date_cols=_date_cols(df))
+
+from rivulet.streaming import chemistry as sch, discharge as sdq
+
+STREAMS = [
+    ("ingest_new_chemistry", sch.ingest_new_chemistry, hz.HARMONIZE_CHEMISTRY_SQL),
+    ("daily_collapse_stream", sch.daily_collapse_stream, hz.DAILY_COLLAPSE_STREAM_SQL),
+    ("ingest_new_discharge", sdq.ingest_new_discharge, dq.HARMONIZE_DISCHARGE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", STREAMS, ids=[c[0] for c in STREAMS])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_job_matches_sql(spark, request, which, name, job, sql):
+    folder = request.getfixturevalue(which)
+    df = job(spark, folder)
+    assert_same_rows(to_pandas(df), run_duckdb(folder, sql), date_cols=_date_cols(df))
