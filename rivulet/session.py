@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(BASE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # local mode runs every task inside the driver JVM
+        conf["spark.driver.memory"] = os.environ.get("RIVULET_DRIVER_MEMORY", "16g")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
