@@ -6,13 +6,15 @@ in time (half-window 7 years), ln Q (2) and season (0.5 year); windows grow by 1
 45 samples and 45 uncensored samples carry weight.
 
 Work split:
-* node x sample pairs come from an equi join on (series, time bucket) -- a bucket is the widest
-  window tried in the first pass, so pairs are only formed within reach; nodes whose window must
-  grow further are re-paired with all samples of their series (exact, no cap);
-* the window growth and the weighted moments are Spark aggregations over the pairs;
-* the 5x5 solves (batched numpy) and the censored-likelihood nodes (EM) run in mapInPandas;
+* Spark cuts each series' grid into one-year slabs of nodes and joins the series' samples to
+  every slab (a window may grow over the whole record, so each slab sees all of them; a series
+  holds at most one sample per day, so this is bounded by the calendar, not by the data size);
+* one grouped pandas function per (series, slab) finds each node's window, the kernel weights
+  and the weighted least-squares solution with numpy, and solves nodes whose window holds a
+  censored sample by the left-censored likelihood (EM);
 * daily and flow-normalized estimates interpolate one series' grid at its days in a cogrouped
-  pandas function: a group is one series' grid and calendar, bounded by the record length.
+  pandas function: a group is one series' grid and calendar, bounded by the record length;
+* the residual-carrying (Kalman) estimates are window functions over each series' days.
 """
 
 from __future__ import annotations
@@ -25,31 +27,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import dec_year
-from rivulet.operators.wrtds_math import TWO_PI, bilinear, censored_fit_batch, mills, solve_moments
+from rivulet.operators.wrtds_math import bilinear, local_fit, mills
 
 KEY = ["stream_id", "variable"]
 W_YEARS, W_LOGQ, W_SEASON = 7.0, 2.0, 0.5
 MIN_OBS, MIN_UNCEN = 45, 45
 GROWTH = 1.1
-FIRST_PASS_STEPS = 5          # growth steps covered by the bucketed first pass
 T_STEP = 1.0 / 16.0
 N_LOGQ = 14
 WINDOW_SIDE = 11              # years either side for flow normalization
 RHO = 0.9                     # day-to-day correlation of standardized residuals (Kalman variant)
 
 
-def tricube(d, h):
-    """(1 - (|d|/h)^3)^3 inside the half-window, else 0 (products, no pow)."""
-    r = F.abs(d) / h
-    c = 1 - r * r * r
-    return F.when(r < 1, c * c * c).otherwise(F.lit(0.0))
-
-
-def season_distance(dt):
-    frac = F.abs(dt) - F.floor(F.abs(dt))
-    return F.least(frac, 1 - frac)
-
-
 def prepare_series(chemistry: DataFrame, discharge: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Model samples and model days.
 
@@ -82,139 +71,39 @@ def grid_meta(samples: DataFrame, days: DataFrame) -> DataFrame:
                     ((F.col("lq_hi") - F.col("lq_lo")) / (N_LOGQ - 1)).alias("lq_step"))
 
 
-def grid_nodes(meta: DataFrame) -> DataFrame:
-    n = meta.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n_t") - 1)))
-    n = n.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(N_LOGQ - 1))))
-    return n.select(*KEY, "i", "j", (F.col("t_lo") + F.col("i") * T_STEP).alias("tn"),
-                    (F.col("lq_lo") + F.col("j") * F.col("lq_step")).alias("qn"))
-
-
-def _pairs(nodes: DataFrame, samples: DataFrame, bucketed: bool) -> DataFrame:
-    width = W_YEARS * GROWTH ** FIRST_PASS_STEPS
-    s = samples.select(*KEY, F.col("t").alias("ts"), F.col("lnq").alias("qs"), "y", "uncen",
-                       F.sin(TWO_PI * F.col("t")).alias("sin_t"), F.cos(TWO_PI * F.col("t")).alias("cos_t"))
-    if bucketed:
-        s = s.withColumn("b", F.floor(F.col("ts") / width))
-        n = nodes.withColumn("b", F.explode(F.sequence(F.floor(F.col("tn") / width) - 1, F.floor(F.col("tn") / width) + 1)))
-        p = n.join(s, KEY + ["b"]).drop("b").where(F.abs(F.col("ts") - F.col("tn")) < width)
-    else:
-        p = nodes.join(s, KEY)
-    dt = F.col("ts") - F.col("tn")
-    return p.withColumns({"dt": dt, "dq": F.col("qs") - F.col("qn")}).withColumn("ds", season_distance(F.col("dt")))
-
-
-def _growth_steps(pairs: DataFrame) -> DataFrame:
-    """Per node, the smallest growth step k with >= 45 weighted samples and >= 45 uncensored.
-
-    With f = max(|dt|/7, |dlnQ|/2), a sample has weight at step k exactly when f < 1.1^k (and its
-    season distance is below 0.5), so k follows from the 45th smallest f over all samples and
-    over uncensored samples: k = 0 if that f < 1, else floor(log_1.1 f) + 1.  The per-node lists
-    hold at most the samples of one series.
-    """
-    f = F.greatest(F.abs("dt") / W_YEARS, F.abs("dq") / W_LOGQ)
-    p = pairs.withColumn("f", f).where(F.col("ds") < W_SEASON)
-    g = p.groupBy(*KEY, "i", "j").agg(
-        F.try_element_at(F.array_sort(F.collect_list("f")), F.lit(MIN_OBS)).alias("fa"),
-        F.try_element_at(F.array_sort(F.collect_list(F.when(F.col("uncen"), F.col("f")))), F.lit(MIN_UNCEN)).alias("fu"))
-    fstar = F.greatest("fa", "fu")
-    k = F.when(fstar < 1, F.lit(0)).otherwise(F.floor(F.log(fstar) / math.log(GROWTH)).cast("int") + 1)
-    return g.select(*KEY, "i", "j", F.when(F.col("fa").isNotNull() & F.col("fu").isNotNull(), k).alias("k"))
-
-
-def window_steps(nodes: DataFrame, samples: DataFrame) -> DataFrame:
-    """Growth step per node: a bucketed first pass, and all samples for nodes it cannot settle.
-
-    The first pass only sees samples within the widest window it covers, so its answer stands
-    when k <= FIRST_PASS_STEPS; other nodes are paired with every sample of their series.
-    """
-    first = _growth_steps(_pairs(nodes, samples, True))
-    settled = first.where(F.col("k") <= FIRST_PASS_STEPS)
-    rest = nodes.join(settled.select(*KEY, "i", "j"), KEY + ["i", "j"], "left_anti")
-    second = _growth_steps(_pairs(rest, samples, False))
-    return settled.unionByName(second.where(F.col("k").isNotNull()))
-
-
-def weighted_pairs(nodes: DataFrame, samples: DataFrame, steps: DataFrame) -> DataFrame:
-    n = nodes.join(steps, KEY + ["i", "j"])
-    near = _pairs(n.where(F.col("k") <= FIRST_PASS_STEPS), samples, True)
-    far = _pairs(n.where(F.col("k") > FIRST_PASS_STEPS), samples, False)
-    p = near.unionByName(far)
-    scale = F.pow(F.lit(GROWTH), F.col("k"))
-    w = tricube(F.col("dt"), scale * W_YEARS) * tricube(F.col("dq"), scale * W_LOGQ) * tricube(F.col("ds"), F.lit(W_SEASON))
-    p = p.withColumn("w", w).where(F.col("w") > 0)
-    xs = [F.lit(1.0), F.col("dt"), F.col("dq"), F.col("sin_t"), F.col("cos_t")]
-    return p.select(*KEY, "i", "j", "tn", "w", "y", "uncen", *[x.alias(f"x{a}") for a, x in enumerate(xs)])
-
-
-def _moment_columns():
-    cols = []
-    for a in range(5):
-        for b in range(a, 5):
-            cols.append(F.sum(F.col("w") * F.col(f"x{a}") * F.col(f"x{b}")).alias(f"m{a}{b}"))
-        cols.append(F.sum(F.col("w") * F.col(f"x{a}") * F.col("y")).alias(f"v{a}"))
-    cols += [F.sum(F.col("w") * F.col("y") * F.col("y")).alias("yy"), F.sum("w").alias("sw"),
-             F.count_if(~F.col("uncen")).alias("n_cens"), F.count(F.lit(1)).alias("n_obs")]
-    return cols
-
+SLAB_STEPS = 16               # time nodes per slab: one year of the grid per task
 
 SURFACE_SCHEMA = "stream_id string, variable string, i int, j int, yhat double, se double, censored boolean"
 
 
-def _solve_batches(batches):
-    for pdf in batches:
-        n = len(pdf)
-        a = np.empty((n, 5, 5))
-        for x in range(5):
-            for y in range(x, 5):
-                a[:, x, y] = a[:, y, x] = pdf[f"m{x}{y}"].to_numpy()
-        b = np.stack([pdf[f"v{x}"].to_numpy() for x in range(5)], axis=1)
-        beta = solve_moments(a, b)
-        rss = np.maximum(pdf["yy"].to_numpy() - np.sum(beta * b, axis=1), 0.0)
-        se = np.sqrt(rss / pdf["sw"].to_numpy())
-        tn = pdf["tn"].to_numpy()
-        yhat = beta[:, 0] + beta[:, 3] * np.sin(TWO_PI * tn) + beta[:, 4] * np.cos(TWO_PI * tn)
-        yield pd.DataFrame({"stream_id": pdf["stream_id"], "variable": pdf["variable"], "i": pdf["i"], "j": pdf["j"],
-                            "yhat": yhat, "se": se, "censored": False})
-
-
-def _censored_batches(batches):
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        lens = pdf["w"].map(len).to_numpy()
-        width = int(lens.max())
-        mask = np.arange(width)[None, :] < lens[:, None]
-
-        def pad(col, dtype=float, fill=0.0):
-            out = np.full((n, width), fill, dtype=dtype)
-            out[mask] = np.concatenate(pdf[col].to_numpy()).astype(dtype)
-            return out
-
-        w, y, unc = pad("w"), pad("y"), pad("uncen", bool, True)
-        x = np.stack([pad(f"x{a}") for a in range(5)], axis=2)
-        beta, sigma = censored_fit_batch(w, x, y, unc)
-        tn = pdf["tn"].to_numpy()
-        yhat = beta[:, 0] + beta[:, 3] * np.sin(TWO_PI * tn) + beta[:, 4] * np.cos(TWO_PI * tn)
-        yield pd.DataFrame({"stream_id": pdf["stream_id"], "variable": pdf["variable"], "i": pdf["i"], "j": pdf["j"],
-                            "yhat": yhat, "se": sigma, "censored": True})
+def _slab_fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fit the grid nodes of one slab of one series from all of the series' samples."""
+    first = pdf.iloc[0]
+    n_t, t_lo = int(first["n_t"]), float(first["t_lo"])
+    lq_lo, lq_step = float(first["lq_lo"]), float(first["lq_step"])
+    i = np.arange(int(first["slab"]) * SLAB_STEPS, min((int(first["slab"]) + 1) * SLAB_STEPS, n_t))
+    ii, jj = np.repeat(i, N_LOGQ), np.tile(np.arange(N_LOGQ), len(i))
+    tn, qn = t_lo + ii * T_STEP, lq_lo + jj * lq_step
+    yhat, se, cens, fitted = local_fit(tn, qn, pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float),
+                                       pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool),
+                                       W_YEARS, W_LOGQ, W_SEASON, MIN_OBS, MIN_UNCEN, GROWTH)
+    return pd.DataFrame({"stream_id": first["stream_id"], "variable": first["variable"], "i": ii[fitted].astype("int32"),
+                         "j": jj[fitted].astype("int32"), "yhat": yhat[fitted], "se": se[fitted], "censored": cens[fitted]})
 
 
 def fit_surface(samples: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fitted grid per series: (surface rows with yhat, se, conc_hat; grid extents)."""
+    """Fitted grid per series: (surface rows i, j, yhat, se, censored, conc_hat; grid extents).
+
+    Each series' grid is cut into slabs of one year of time nodes; the series' samples are
+    joined to every slab (windows may grow over the whole record, so no sample is left out) and
+    one grouped pandas function fits a slab's nodes.  A long, dense river becomes one task per
+    year instead of one huge task.
+    """
     meta = grid_meta(samples, days)
-    nodes = grid_nodes(meta)
-    steps = window_steps(nodes, samples)
-    pairs = weighted_pairs(nodes, samples, steps)
-    mom = pairs.groupBy(*KEY, "i", "j", "tn").agg(*_moment_columns())
-    plain = mom.where(F.col("n_cens") == 0).mapInPandas(_solve_batches, SURFACE_SCHEMA)
-    cnodes = mom.where(F.col("n_cens") > 0).select(*KEY, "i", "j")
-    cpairs = pairs.join(cnodes, KEY + ["i", "j"], "left_semi")
-    packed = cpairs.groupBy(*KEY, "i", "j", "tn").agg(
-        F.collect_list("w").alias("w"), *[F.collect_list(f"x{a}").alias(f"x{a}") for a in range(5)],
-        F.collect_list("y").alias("y"), F.collect_list("uncen").alias("uncen"))
-    cens = packed.mapInPandas(_censored_batches, SURFACE_SCHEMA)
-    surf = plain.unionByName(cens).withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
+    slabs = meta.withColumn("slab", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_t") - 1) / SLAB_STEPS).cast("int"))))
+    work = slabs.join(samples.select(*KEY, "t", "lnq", "y", "uncen"), KEY)
+    surf = work.groupBy(*KEY, "slab").applyInPandas(_slab_fit, SURFACE_SCHEMA)
+    surf = surf.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
     return surf, meta
 
 

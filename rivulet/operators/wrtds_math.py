@@ -48,33 +48,6 @@ def solve_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def censored_fit(w: np.ndarray, x: np.ndarray, y: np.ndarray, uncen: np.ndarray, iters: int = 60):
-    """Weighted left-censored Gaussian regression by EM.
-
-    y holds the value for uncensored samples and the detection limit for censored ones.
-    Returns (beta, sigma).
-    """
-    wx = x * w[:, None]
-    a = x.T @ wx
-    beta = np.linalg.lstsq(a, wx.T @ np.where(uncen, y, y - math.log(2.0)), rcond=None)[0]
-    resid = np.where(uncen, y, y - math.log(2.0)) - x @ beta
-    sigma = max(math.sqrt(float(np.sum(w * resid * resid) / np.sum(w))), 1e-6)
-    for _ in range(iters):
-        mu = x @ beta
-        alpha = (y - mu) / sigma
-        lam = mills(alpha)
-        ey = np.where(uncen, y, mu - sigma * lam)
-        var = np.where(uncen, 0.0, sigma * sigma * np.maximum(1.0 - alpha * lam - lam * lam, 0.0))
-        new_beta = np.linalg.lstsq(a, wx.T @ ey, rcond=None)[0]
-        r = ey - x @ new_beta
-        new_sigma = max(math.sqrt(float(np.sum(w * (r * r + var)) / np.sum(w))), 1e-6)
-        done = np.max(np.abs(new_beta - beta)) < 1e-8 and abs(new_sigma - sigma) < 1e-8
-        beta, sigma = new_beta, new_sigma
-        if done:
-            break
-    return beta, sigma
-
-
 def bilinear(grid: np.ndarray, fi: np.ndarray, fj: np.ndarray) -> np.ndarray:
     """Bilinear interpolation of grid[i, j] at fractional indices, clamped to the grid."""
     n_i, n_j = grid.shape
@@ -87,27 +60,110 @@ def bilinear(grid: np.ndarray, fi: np.ndarray, fj: np.ndarray) -> np.ndarray:
             + (1 - ai) * aj * grid[i0, j0 + 1] + ai * aj * grid[i0 + 1, j0 + 1])
 
 
-def censored_fit_batch(w: np.ndarray, x: np.ndarray, y: np.ndarray, uncen: np.ndarray, iters: int = 60):
-    """censored_fit for many nodes at once: arrays padded to (nodes, samples[, 5]) with w = 0 padding.
+def tricube(r: np.ndarray) -> np.ndarray:
+    """(1 - |r|^3)^3 for |r| < 1, else 0."""
+    a = np.abs(r)
+    c = 1.0 - a * a * a
+    return np.where(a < 1.0, c * c * c, 0.0)
+
+
+def growth_steps(f: np.ndarray, usable: np.ndarray, uncen: np.ndarray, min_obs: int, min_uncen: int,
+                 growth: float) -> np.ndarray:
+    """Smallest k with at least min_obs usable samples (and min_uncen uncensored) at f < growth**k.
+
+    f is (nodes, samples): the larger of the time and ln Q distances relative to the base window.
+    The answer follows from the min_obs-th smallest f (exact; no limit on how far windows grow).
+    Nodes that can never reach the counts get -1.
+    """
+    n_nodes, n_samples = f.shape
+    out = np.full(n_nodes, -1, dtype=np.int64)
+    if n_samples < min_obs or int(uncen.sum()) < min_uncen:
+        return out
+    fa = np.where(usable, f, np.inf)
+    fu = np.where(usable & uncen[None, :], f, np.inf)
+    f_all = np.partition(fa, min_obs - 1, axis=1)[:, min_obs - 1]
+    f_unc = np.partition(fu, min_uncen - 1, axis=1)[:, min_uncen - 1]
+    fstar = np.maximum(f_all, f_unc)
+    ok = np.isfinite(fstar)
+    k = np.where(fstar < 1.0, 0, np.floor(np.log(np.maximum(fstar, 1.0)) / math.log(growth)) + 1)
+    out[ok] = k[ok].astype(np.int64)
+    return out
+
+
+def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y: np.ndarray,
+              uncen: np.ndarray, w_years: float, w_logq: float, w_season: float, min_obs: int,
+              min_uncen: int, growth: float):
+    """Locally weighted regression of y on time, ln Q and season at each node (tn, qn).
 
-    Returns (beta (n, 5), sigma (n,)).
+    Per node: the time and ln Q half-windows grow by ``growth`` until min_obs samples and
+    min_uncen uncensored samples carry weight; weights are products of tricube kernels; nodes
+    with a censored sample in their window are solved by the left-censored likelihood.
+    Returns (yhat, se, censored, fitted) arrays over the nodes.
+    """
+    tc, qc = float(np.mean(tn)), float(np.mean(qn))
+    dt = ts[None, :] - tn[:, None]
+    dq = qs[None, :] - qn[:, None]
+    frac = np.abs(dt) - np.floor(np.abs(dt))
+    ds = np.minimum(frac, 1.0 - frac)
+    usable = ds < w_season
+    f = np.maximum(np.abs(dt) / w_years, np.abs(dq) / w_logq)
+    k = growth_steps(f, usable, uncen, min_obs, min_uncen, growth)
+    fitted = k >= 0
+    scale = np.power(growth, np.maximum(k, 0)).astype(float)[:, None]
+    w = tricube(dt / (w_years * scale)) * tricube(dq / (w_logq * scale)) * tricube(ds / w_season)
+    w[~fitted] = 0.0
+    x = np.stack([np.ones_like(ts), ts - tc, qs - qc, np.sin(TWO_PI * ts), np.cos(TWO_PI * ts)], axis=1)
+    a = np.einsum("ns,sa,sb->nab", w, x, x)
+    b = np.einsum("ns,sa,s->na", w, x, y)
+    sw = np.maximum(w.sum(axis=1), 1e-300)
+    a[~fitted] = np.eye(5)
+    beta = solve_moments(a, b)
+    resid = y[None, :] - beta @ x.T
+    se = np.sqrt(np.maximum((w * resid * resid).sum(axis=1) / sw, 0.0))
+    censored = fitted & ((w > 0) & ~uncen[None, :]).any(axis=1)
+    if censored.any():
+        cb, cs = censored_fit_shared(w[censored], x, y, uncen)
+        beta[censored], se[censored] = cb, cs
+    xn = np.stack([np.ones_like(tn), tn - tc, qn - qc, np.sin(TWO_PI * tn), np.cos(TWO_PI * tn)], axis=1)
+    yhat = np.einsum("na,na->n", xn, beta)
+    return yhat, se, censored, fitted
+
+
+def censored_fit_shared(w: np.ndarray, x: np.ndarray, y: np.ndarray, uncen: np.ndarray, iters: int = 60):
+    """Weighted left-censored Gaussian regression by EM for many nodes sharing one sample set.
+
+    w (nodes, samples) weights, x (samples, 5) regressors, y values (limits where censored).
+    Starts from the fit with censored samples at half their limit.  The uncensored samples
+    enter through fixed weighted moments; each EM step only revisits the censored ones.
+    Returns (beta, sigma).
     """
-    shift = np.where(uncen, y, y - math.log(2.0))
-    a = np.einsum("nl,nla,nlb->nab", w, x, x)
-    a += np.eye(5)[None] * 1e-12
-    beta = solve_moments(a, np.einsum("nl,nla,nl->na", w, x, shift))
-    sw = w.sum(axis=1)
-    r = shift - np.einsum("nla,na->nl", x, beta)
-    sigma = np.maximum(np.sqrt((w * r * r).sum(axis=1) / sw), 1e-6)
+    keep = (w > 0).any(axis=0)
+    w, x, y, uncen = w[:, keep], x[keep], y[keep], uncen[keep]
+    u, c = uncen, ~uncen
+    a = np.einsum("ns,sa,sb->nab", w, x, x) + np.eye(5)[None] * 1e-12
+    a_inv = np.linalg.pinv(a)
+    wu, wc, xu, xc, yc = w[:, u], w[:, c], x[u], x[c], y[c]
+    au = np.einsum("ns,sa,sb->nab", wu, xu, xu)
+    bu = np.einsum("ns,sa,s->na", wu, xu, y[u])
+    yyu = wu @ (y[u] * y[u])
+    sw = np.maximum(w.sum(axis=1), 1e-300)
+
+    def rss_unc(beta):
+        return yyu - 2 * np.einsum("na,na->n", beta, bu) + np.einsum("na,nab,nb->n", beta, au, beta)
+
+    ey = np.broadcast_to(yc - math.log(2.0), wc.shape)
+    beta = np.einsum("nab,nb->na", a_inv, bu + np.einsum("ns,sa,ns->na", wc, xc, ey))
+    r = ey - beta @ xc.T
+    sigma = np.maximum(np.sqrt(np.maximum(rss_unc(beta) + (wc * r * r).sum(axis=1), 0.0) / sw), 1e-6)
     for _ in range(iters):
-        mu = np.einsum("nla,na->nl", x, beta)
-        alpha = (y - mu) / sigma[:, None]
+        mu = beta @ xc.T
+        alpha = (yc[None, :] - mu) / sigma[:, None]
         lam = mills(alpha)
-        ey = np.where(uncen, y, mu - sigma[:, None] * lam)
-        var = np.where(uncen, 0.0, (sigma * sigma)[:, None] * np.maximum(1.0 - alpha * lam - lam * lam, 0.0))
-        new_beta = solve_moments(a, np.einsum("nl,nla,nl->na", w, x, ey))
-        r = ey - np.einsum("nla,na->nl", x, new_beta)
-        new_sigma = np.maximum(np.sqrt((w * (r * r + var)).sum(axis=1) / sw), 1e-6)
+        ey = mu - sigma[:, None] * lam
+        var = (sigma * sigma)[:, None] * np.maximum(1.0 - alpha * lam - lam * lam, 0.0)
+        new_beta = np.einsum("nab,nb->na", a_inv, bu + np.einsum("ns,sa,ns->na", wc, xc, ey))
+        r = ey - new_beta @ xc.T
+        new_sigma = np.maximum(np.sqrt(np.maximum(rss_unc(new_beta) + (wc * (r * r + var)).sum(axis=1), 0.0) / sw), 1e-6)
         done = np.max(np.abs(new_beta - beta)) < 1e-8 and np.max(np.abs(new_sigma - sigma)) < 1e-8
         beta, sigma = new_beta, new_sigma
         if done:
