@@ -73,22 +73,40 @@ def grid_meta(samples: DataFrame, days: DataFrame) -> DataFrame:
 
 SLAB_STEPS = 16               # time nodes per slab: one year of the grid per task
 
-SURFACE_SCHEMA = "stream_id string, variable string, i int, j int, yhat double, se double, censored boolean"
-
-
-def _slab_fit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit the grid nodes of one slab of one series from all of the series' samples."""
-    first = pdf.iloc[0]
-    n_t, t_lo = int(first["n_t"]), float(first["t_lo"])
-    lq_lo, lq_step = float(first["lq_lo"]), float(first["lq_step"])
-    i = np.arange(int(first["slab"]) * SLAB_STEPS, min((int(first["slab"]) + 1) * SLAB_STEPS, n_t))
-    ii, jj = np.repeat(i, N_LOGQ), np.tile(np.arange(N_LOGQ), len(i))
-    tn, qn = t_lo + ii * T_STEP, lq_lo + jj * lq_step
-    yhat, se, cens, fitted = local_fit(tn, qn, pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float),
-                                       pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool),
-                                       W_YEARS, W_LOGQ, W_SEASON, MIN_OBS, MIN_UNCEN, GROWTH)
-    return pd.DataFrame({"stream_id": first["stream_id"], "variable": first["variable"], "i": ii[fitted].astype("int32"),
-                         "j": jj[fitted].astype("int32"), "yhat": yhat[fitted], "se": se[fitted], "censored": cens[fitted]})
+def _slab_fitter(keys: list[str]):
+    """A grouped function fitting the time nodes i_lo..i_hi (all ln Q levels) of one group."""
+    schema_keys = [k for k in keys if k not in KEY]
+
+    def fit_slab(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        n_t, t_lo = int(first["n_t"]), float(first["t_lo"])
+        lq_lo, lq_step = float(first["lq_lo"]), float(first["lq_step"])
+        i = np.arange(max(int(first["i_lo"]), 0), min(int(first["i_hi"]), n_t - 1) + 1)
+        ii, jj = np.repeat(i, N_LOGQ), np.tile(np.arange(N_LOGQ), len(i))
+        tn, qn = t_lo + ii * T_STEP, lq_lo + jj * lq_step
+        yhat, se, cens, fitted = local_fit(tn, qn, pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float),
+                                           pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool),
+                                           W_YEARS, W_LOGQ, W_SEASON, MIN_OBS, MIN_UNCEN, GROWTH)
+        out = {k: first[k] for k in KEY + schema_keys}
+        out.update({"i": ii[fitted].astype("int32"), "j": jj[fitted].astype("int32"), "yhat": yhat[fitted],
+                    "se": se[fitted], "censored": cens[fitted]})
+        return pd.DataFrame(out)
+
+    return fit_slab
+
+
+def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Fit the nodes of the given slabs: rows of grid extents with a time-node range i_lo..i_hi.
+
+    ``extra_keys`` further split the series, e.g. bootstrap replicates; samples and slabs must
+    both carry them.  Output: keys, i, j, yhat, se, censored, conc_hat.
+    """
+    keys = KEY + list(extra_keys)
+    work = slabs.join(samples.select(*keys, "t", "lnq", "y", "uncen"), keys)
+    schema = ", ".join([f"{k} {'string' if k in KEY else 'int'}" for k in keys]) + \
+        ", i int, j int, yhat double, se double, censored boolean"
+    surf = work.groupBy(*keys, "i_lo").applyInPandas(_slab_fitter(keys), schema)
+    return surf.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
 
 
 def fit_surface(samples: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,11 +118,8 @@ def fit_surface(samples: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFra
     year instead of one huge task.
     """
     meta = grid_meta(samples, days)
-    slabs = meta.withColumn("slab", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_t") - 1) / SLAB_STEPS).cast("int"))))
-    work = slabs.join(samples.select(*KEY, "t", "lnq", "y", "uncen"), KEY)
-    surf = work.groupBy(*KEY, "slab").applyInPandas(_slab_fit, SURFACE_SCHEMA)
-    surf = surf.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
-    return surf, meta
+    slabs = meta.withColumn("i_lo", F.explode(F.sequence(F.lit(0), F.col("n_t") - 1, F.lit(SLAB_STEPS))))
+    return fit_slabs(samples, slabs.withColumn("i_hi", F.col("i_lo") + SLAB_STEPS - 1)), meta
 
 
 def censored_nodes(samples: DataFrame, days: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.dates import dec_year, period_rule, period_year, water_year
+from rivulet.functions.dates import dec_year, period_rule, period_year
 from rivulet.operators import wrtds as W
 from rivulet.plans.model_inputs import build_inputs
 
@@ -204,22 +204,3 @@ def trends(ann: DataFrame) -> DataFrame:
 def fn_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Change and percent change of flow-normalized concentration and flux between year pairs."""
     return trends(annual(fit(spark, folder)))
-
-
-def pair(f: Fit) -> DataFrame:
-    """Flow-normalized change between the first and last complete water year of each series."""
-    d = f.daily.withColumn("wy", water_year("date"))
-    g = d.groupBy(*KEY, "wy").agg(F.count(F.lit(1)).alias("n"), F.avg("fn_conc").alias("c"), F.avg("fn_flux").alias("fl"))
-    g = g.where(F.col("n") >= 329)
-    ends = g.groupBy(*KEY).agg(F.min_by(F.struct("wy", "c", "fl"), "wy").alias("a"), F.max_by(F.struct("wy", "c", "fl"), "wy").alias("b"))
-    ends = ends.where(F.col("b.wy") > F.col("a.wy"))
-    return ends.select(*KEY, F.col("a.wy").alias("year1"), F.col("b.wy").alias("year2"),
-                       F.col("a.c").alias("fn_conc1_mgl"), F.col("b.c").alias("fn_conc2_mgl"),
-                       (F.col("b.c") - F.col("a.c")).alias("conc_change_mgl"),
-                       (F.col("a.fl") * KG_DAY_TO_MKG_YEAR).alias("fn_flux1_10_6kg_yr"),
-                       (F.col("b.fl") * KG_DAY_TO_MKG_YEAR).alias("fn_flux2_10_6kg_yr"),
-                       ((F.col("b.fl") - F.col("a.fl")) * KG_DAY_TO_MKG_YEAR).alias("flux_change_10_6kg_yr"))
-
-
-def pair_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return pair(fit(spark, folder))
