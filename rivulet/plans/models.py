@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.dates import dec_year, period_rule, period_year
 from rivulet.operators import wrtds as W
+from rivulet.plans import harmonize as hz
 from rivulet.plans.model_inputs import build_inputs
 
 KEY = W.KEY
@@ -34,10 +35,28 @@ def fit(spark: SparkSession, folder: str) -> Fit:
     days = days.join(samples.select("stream_id").distinct(), "stream_id", "left_semi").checkpoint()
     surface, meta = W.fit_surface(samples, days)
     surface = surface.checkpoint()
-    daily = W.daily_estimates(surface, meta, days).checkpoint()
+    daily = blank_estimates(spark, folder, W.daily_estimates(surface, meta, days)).checkpoint()
     return Fit(samples, days, surface, meta, daily)
 
 
+ESTIMATE_COLUMNS = ["yhat", "se", "conc", "flux", "fn_conc", "fn_flux"]
+
+
+def blank_estimates(spark: SparkSession, folder: str, daily: DataFrame) -> DataFrame:
+    """Daily estimates set to NULL inside the stream's blank windows of the crop sheet.
+
+    A window applies to one variable or, with no variable, to all; both ends must be dates.
+    The sheet is folded to one broadcast row per stream, so no daily row fans out.
+    """
+    lim = hz.limits_per_stream(spark, folder)
+    lim = lim.select(F.concat("l_lter", F.lit("__"), "l_stream").alias("b_sid"), "rules")
+    d = daily.join(lim, daily["stream_id"] == lim["b_sid"], "left")
+    hit = F.exists(F.coalesce(F.col("rules"), F.array()), lambda r: (
+        (r["variable"].isNull() | (r["variable"] == F.col("variable")))
+        & r["b0"].isNotNull() & r["b1"].isNotNull() & (F.col("date") >= r["b0"]) & (F.col("date") <= r["b1"])))
+    return d.select(*KEY, "date", "q", *[F.when(~hit, F.col(c)).alias(c) for c in ESTIMATE_COLUMNS])
+
+
 def regression_surface(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted grid per series: node time and ln Q, estimate, standard error, concentration."""
     f = fit(spark, folder)
@@ -92,7 +111,7 @@ def _sample_predictions(f: Fit) -> DataFrame:
     s = f.samples.groupBy(*KEY, "date").agg(F.avg("y").alias("y"), F.min(F.col("uncen").cast("int")).alias("unc"),
                                               F.first("q").alias("q"), F.first("lnq").alias("lnq"),
                                               F.avg("conc").alias("obs"))
-    s = s.join(d, KEY + ["date"])
+    s = s.join(d.where(F.col("yhat").isNotNull()), KEY + ["date"])
     s = s.withColumns({"z": (F.col("y") - F.col("yhat")) / F.col("se"), "dn": F.unix_date("date")})
     w = Window.partitionBy(*KEY).orderBy("date")
     s = s.withColumns({"za": F.lag("z").over(w), "a": F.lag("dn").over(w), "zb": F.lead("z").over(w), "b": F.lead("dn").over(w)})

@@ -118,3 +118,27 @@ def test_ratio_rows(spark):
     assert (1, "Si:P") not in out
     assert (2, "DIN") not in out and (2, "Si:DIN") not in out
     assert out[(1, "NOx")] == 10.0
+
+
+def test_blank_windows_null_the_estimates(spark, tmp_path):
+    sheet = spark.createDataFrame(
+        [("TST", "Test Brook", None, None, None, "2002-01-01", "2002-01-10"),
+         ("TST", "Test Brook", "NH4", None, None, "2003-01-01", "2003-12-31"),
+         ("TST", "Test Brook", "NO3", None, None, "NA", "2004-01-01")],
+        "lter string, stream_name string, variable string, greater_than string, less_than string, "
+        "blank_start string, blank_end string")
+    sheet.write.parquet(str(tmp_path / "year_limits.parquet"))
+    days = [dt.date(2001, 12, 31), dt.date(2002, 1, 1), dt.date(2002, 1, 10), dt.date(2002, 1, 11),
+            dt.date(2003, 6, 1), dt.date(2004, 1, 1)]
+    daily = spark.createDataFrame(
+        [("TST__Test Brook", "NO3", d, 1.0, 0.1, 0.2, 1.2, 1.3, 1.1, 1.4) for d in days]
+        + [("OTHER__River", "NO3", dt.date(2002, 1, 5), 1.0, 0.1, 0.2, 1.2, 1.3, 1.1, 1.4)],
+        "stream_id string, variable string, date date, q double, yhat double, se double, conc double, flux double, "
+        "fn_conc double, fn_flux double")
+    from rivulet.plans.models import blank_estimates
+    out = {(r["stream_id"], r["date"]): r for r in blank_estimates(spark, str(tmp_path), daily).collect()}
+    assert len(out) == 7
+    blanked = {k for k, r in out.items() if r["conc"] is None}
+    assert blanked == {("TST__Test Brook", dt.date(2002, 1, 1)), ("TST__Test Brook", dt.date(2002, 1, 10))}
+    r = out[("TST__Test Brook", dt.date(2002, 1, 1))]
+    assert all(r[c] is None for c in ("yhat", "se", "conc", "flux", "fn_conc", "fn_flux")) and r["q"] == 1.0
