@@ -142,3 +142,17 @@ def test_blank_windows_null_the_estimates(spark, tmp_path):
     assert blanked == {("TST__Test Brook", dt.date(2002, 1, 1)), ("TST__Test Brook", dt.date(2002, 1, 10))}
     r = out[("TST__Test Brook", dt.date(2002, 1, 1))]
     assert all(r[c] is None for c in ("yhat", "se", "conc", "flux", "fn_conc", "fn_flux")) and r["q"] == 1.0
+
+
+def test_fit_diary_append_is_idempotent_per_run(spark, tmp_path):
+    from rivulet.plans.runs import append_fit_log
+    outcomes = spark.createDataFrame([("A__x", "NO3", "ok"), ("A__x", "NH4", "few_obs")],
+                                     "stream_id string, variable string, outcome string")
+    path = str(tmp_path / "diary")
+    append_fit_log(outcomes, path, "r1", dt.datetime(2024, 1, 1, 8))
+    append_fit_log(outcomes, path, "r2", dt.datetime(2024, 1, 2, 8))
+    append_fit_log(outcomes.where("variable = 'NO3'"), path, "r2", dt.datetime(2024, 1, 2, 9))
+    log = spark.read.parquet(path)
+    assert sorted(log.columns) == sorted(["run_id", "stream_id", "variable", "started_at", "ended_at", "outcome"])
+    counts = {r["run_id"]: r["count"] for r in log.groupBy("run_id").count().collect()}
+    assert counts == {"r1": 2, "r2": 1}
