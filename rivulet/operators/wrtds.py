@@ -72,6 +72,7 @@ def grid_meta(samples: DataFrame, days: DataFrame) -> DataFrame:
 
 
 SLAB_STEPS = 16               # time nodes per slab: one year of the grid per task
+NODE_SAMPLE_CELLS = 1_000_000  # nodes x samples fitted at once inside a task
 
 def _slab_fitter(keys: list[str]):
     """A grouped function fitting the time nodes i_lo..i_hi (all ln Q levels) of one group."""
@@ -84,9 +85,13 @@ def _slab_fitter(keys: list[str]):
         i = np.arange(max(int(first["i_lo"]), 0), min(int(first["i_hi"]), n_t - 1) + 1)
         ii, jj = np.repeat(i, N_LOGQ), np.tile(np.arange(N_LOGQ), len(i))
         tn, qn = t_lo + ii * T_STEP, lq_lo + jj * lq_step
-        yhat, se, cens, fitted = local_fit(tn, qn, pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float),
-                                           pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool),
-                                           W_YEARS, W_LOGQ, W_SEASON, MIN_OBS, MIN_UNCEN, GROWTH)
+        ts, qs = pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float)
+        y, uncen = pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool)
+        # nodes in chunks so the (nodes x samples) work arrays stay small for dense records
+        step = max(1, NODE_SAMPLE_CELLS // max(len(ts), 1))
+        parts = [local_fit(tn[a:a + step], qn[a:a + step], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON,
+                           MIN_OBS, MIN_UNCEN, GROWTH) for a in range(0, len(tn), step)]
+        yhat, se, cens, fitted = (np.concatenate([p[k] for p in parts]) for k in range(4))
         out = {k: first[k] for k in KEY + schema_keys}
         out.update({"i": ii[fitted].astype("int32"), "j": jj[fitted].astype("int32"), "yhat": yhat[fitted],
                     "se": se[fitted], "censored": cens[fitted]})
