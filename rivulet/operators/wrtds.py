@@ -2,8 +2,8 @@
 
 Per series (stream_id, variable) a grid of estimation nodes spans the record: time in steps of
 1/16 year, 14 levels of ln Q.  Each node is fitted from the series' samples with tricube weights
-in time (half-window 7 years), ln Q (2) and season (0.5 year); windows grow by 10 % until at least
-45 samples and 45 uncensored samples carry weight.
+in time (half-window 7 years, widened near the ends of the sample record), ln Q (2) and season
+(0.5 year); windows grow by 10 % until at least 45 samples and 45 uncensored samples carry weight.
 
 Work split:
 * Spark cuts each series' grid into one-year slabs of nodes and joins the series' samples to

@@ -92,25 +92,32 @@ def growth_steps(f: np.ndarray, usable: np.ndarray, uncen: np.ndarray, min_obs:
 
 def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y: np.ndarray,
               uncen: np.ndarray, w_years: float, w_logq: float, w_season: float, min_obs: int,
-              min_uncen: int, growth: float):
+              min_uncen: int, growth: float, edge_adjust: bool = True):
     """Locally weighted regression of y on time, ln Q and season at each node (tn, qn).
 
     Per node: the time and ln Q half-windows grow by ``growth`` until min_obs samples and
     min_uncen uncensored samples carry weight; weights are products of tricube kernels; nodes
     with a censored sample in their window are solved by the left-censored likelihood.
+    With ``edge_adjust`` the time half-window of a node closer than w_years to either end of the
+    sample record starts at 2 * w_years minus that distance, so estimates near the ends lean less
+    on one side of the record.
     Returns (yhat, se, censored, fitted) arrays over the nodes.
     """
     tc, qc = float(np.mean(tn)), float(np.mean(qn))
+    wy = np.full(tn.shape, float(w_years))
+    if edge_adjust and len(ts):
+        edge = np.minimum(tn - ts.min(), ts.max() - tn)
+        wy = np.where(edge > w_years, w_years, 2.0 * w_years - edge)
     dt = ts[None, :] - tn[:, None]
     dq = qs[None, :] - qn[:, None]
     frac = np.abs(dt) - np.floor(np.abs(dt))
     ds = np.minimum(frac, 1.0 - frac)
     usable = ds < w_season
-    f = np.maximum(np.abs(dt) / w_years, np.abs(dq) / w_logq)
+    f = np.maximum(np.abs(dt) / wy[:, None], np.abs(dq) / w_logq)
     k = growth_steps(f, usable, uncen, min_obs, min_uncen, growth)
     fitted = k >= 0
     scale = np.power(growth, np.maximum(k, 0)).astype(float)[:, None]
-    w = tricube(dt / (w_years * scale)) * tricube(dq / (w_logq * scale)) * tricube(ds / w_season)
+    w = tricube(dt / (wy[:, None] * scale)) * tricube(dq / (w_logq * scale)) * tricube(ds / w_season)
     w[~fitted] = 0.0
     x = np.stack([np.ones_like(ts), ts - tc, qs - qc, np.sin(TWO_PI * ts), np.cos(TWO_PI * ts)], axis=1)
     a = np.einsum("ns,sa,sb->nab", w, x, x)

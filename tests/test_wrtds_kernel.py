@@ -24,9 +24,15 @@ def _tricube(r):
     return (1 - r ** 3) ** 3 if r < 1 else 0.0
 
 
-def _weights_by_growing(tn, qn, ts, qs, uncen):
-    """Grow both half-windows by 10 % until 45 samples and 45 uncensored samples carry weight."""
+def _weights_by_growing(tn, qn, ts, qs, uncen, edge_adjust=True):
+    """Grow both half-windows by 10 % until 45 samples and 45 uncensored samples carry weight.
+
+    With edge adjustment the time half-window starts at 2 * 7 years minus the distance to the
+    nearer end of the record when that distance is below 7 years."""
     wy, wq = W_Y, W_Q
+    if edge_adjust:
+        edge = min(tn - ts.min(), ts.max() - tn)
+        wy = W_Y if edge > W_Y else 2 * W_Y - edge
     while True:
         w = []
         for t, q in zip(ts, qs):
@@ -104,6 +110,19 @@ def test_censored_nodes_reach_the_likelihood_maximum():
         assert abs(se[n] - sigma) < 2e-3
 
 
+def test_without_edge_adjustment_windows_start_at_seven_years():
+    ts, qs, y, uncen = _series(9, 120, 0.0)
+    tn, qn = np.array([1991.0, 2009.5]), np.array([0.0, 0.5])
+    yhat, se, _, _ = local_fit(tn, qn, ts, qs, y, uncen, W_Y, W_Q, W_S, N_MIN, N_MIN, GROW, edge_adjust=False)
+    x = _design(ts, qs, tn.mean(), qn.mean())
+    for n in range(2):
+        w = _weights_by_growing(tn[n], qn[n], ts, qs, uncen, edge_adjust=False)
+        sw = np.sqrt(w)
+        beta = np.linalg.lstsq(x * sw[:, None], y * sw, rcond=None)[0]
+        xn = np.array([1.0, tn[n] - tn.mean(), qn[n] - qn.mean(), math.sin(2 * math.pi * tn[n]), math.cos(2 * math.pi * tn[n])])
+        assert abs(yhat[n] - xn @ beta) < 1e-8
+
+
 def test_too_few_samples_leave_the_node_unfitted():
     ts, qs, y, uncen = _series(7, 44, 0.0)
     _, _, _, fitted = local_fit(np.array([2000.0]), np.array([0.0]), ts, qs, y, uncen, W_Y, W_Q, W_S, N_MIN, N_MIN, GROW)
