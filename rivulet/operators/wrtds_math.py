@@ -120,8 +120,8 @@ def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y:
     w = tricube(dt / (wy[:, None] * scale)) * tricube(dq / (w_logq * scale)) * tricube(ds / w_season)
     w[~fitted] = 0.0
     x = np.stack([np.ones_like(ts), ts - tc, qs - qc, np.sin(TWO_PI * ts), np.cos(TWO_PI * ts)], axis=1)
-    a = np.einsum("ns,sa,sb->nab", w, x, x)
-    b = np.einsum("ns,sa,s->na", w, x, y)
+    a = weighted_cross(w, x)
+    b = w @ (x * y[:, None])
     sw = np.maximum(w.sum(axis=1), 1e-300)
     a[~fitted] = np.eye(5)
     beta = solve_moments(a, b)
@@ -136,43 +136,84 @@ def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y:
     return yhat, se, censored, fitted
 
 
-def censored_fit_shared(w: np.ndarray, x: np.ndarray, y: np.ndarray, uncen: np.ndarray, iters: int = 60):
-    """Weighted left-censored Gaussian regression by EM for many nodes sharing one sample set.
+def _log_cdf(z: np.ndarray) -> np.ndarray:
+    """log Phi(z), with the asymptotic form in the far lower tail."""
+    tail = z < -8.0
+    zt = np.where(tail, z, -8.0)
+    asym = -0.5 * zt * zt - np.log(-zt) - 0.5 * math.log(TWO_PI) + np.log1p(-1.0 / (zt * zt))
+    return np.where(tail, asym, np.log(np.maximum(norm_cdf(np.where(tail, 0.0, z)), 1e-300)))
+
+
+def weighted_cross(w: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """sum_s w[n, s] x[s, a] x[s, b] for every node n, as one matrix product: (nodes, 5, 5)."""
+    k = x.shape[1]
+    return (w @ (x[:, :, None] * x[:, None, :]).reshape(len(x), k * k)).reshape(len(w), k, k)
+
+
+def censored_fit_shared(w: np.ndarray, x: np.ndarray, y: np.ndarray, uncen: np.ndarray, iters: int = 50):
+    """Weighted left-censored Gaussian regression (maximum likelihood) for many nodes at once.
 
     w (nodes, samples) weights, x (samples, 5) regressors, y values (limits where censored).
-    Starts from the fit with censored samples at half their limit.  The uncensored samples
-    enter through fixed weighted moments; each EM step only revisits the censored ones.
-    Returns (beta, sigma).
+    Newton's method on the concave form of the likelihood in (gamma, theta) = (beta/sigma,
+    1/sigma), with step halving; the uncensored samples enter through fixed weighted moments,
+    each step revisits only the censored ones.  Starts from the fit with censored samples at half
+    their limit.  Returns (beta, sigma).
     """
     keep = (w > 0).any(axis=0)
     w, x, y, uncen = w[:, keep], x[keep], y[keep], uncen[keep]
+    n = w.shape[0]
     u, c = uncen, ~uncen
-    a = np.einsum("ns,sa,sb->nab", w, x, x) + np.eye(5)[None] * 1e-12
-    a_inv = np.linalg.pinv(a)
     wu, wc, xu, xc, yc = w[:, u], w[:, c], x[u], x[c], y[c]
-    au = np.einsum("ns,sa,sb->nab", wu, xu, xu)
-    bu = np.einsum("ns,sa,s->na", wu, xu, y[u])
-    yyu = wu @ (y[u] * y[u])
-    sw = np.maximum(w.sum(axis=1), 1e-300)
-
-    def rss_unc(beta):
-        return yyu - 2 * np.einsum("na,na->n", beta, bu) + np.einsum("na,nab,nb->n", beta, au, beta)
-
-    ey = np.broadcast_to(yc - math.log(2.0), wc.shape)
-    beta = np.einsum("nab,nb->na", a_inv, bu + np.einsum("ns,sa,ns->na", wc, xc, ey))
-    r = ey - beta @ xc.T
-    sigma = np.maximum(np.sqrt(np.maximum(rss_unc(beta) + (wc * r * r).sum(axis=1), 0.0) / sw), 1e-6)
+    # uncensored moments: sum w, sum w x x', sum w y x, sum w y^2
+    nu = wu.sum(axis=1)
+    axx = weighted_cross(wu, xu)
+    axy = wu @ (xu * y[u][:, None])
+    ayy = wu @ (y[u] * y[u])
+
+    start = np.where(uncen, y, y - math.log(2.0))
+    a = weighted_cross(w, x) + np.eye(5)[None] * 1e-12
+    beta = solve_moments(a, w @ (x * start[:, None]))
+    r = start[None, :] - beta @ x.T
+    sigma = np.maximum(np.sqrt((w * r * r).sum(axis=1) / np.maximum(w.sum(axis=1), 1e-300)), 1e-6)
+    gam, th = beta / sigma[:, None], 1.0 / sigma
+
+    def loglik(gam, th):
+        quad = th * th * ayy - 2 * th * np.einsum("na,na->n", gam, axy) + np.einsum("na,nab,nb->n", gam, axx, gam)
+        z = th[:, None] * yc[None, :] - gam @ xc.T
+        return nu * np.log(th) - 0.5 * quad + (wc * _log_cdf(z)).sum(axis=1)
+
+    ll = loglik(gam, th)
+    active = np.ones(n, dtype=bool)
     for _ in range(iters):
-        mu = beta @ xc.T
-        alpha = (yc[None, :] - mu) / sigma[:, None]
-        lam = mills(alpha)
-        ey = mu - sigma[:, None] * lam
-        var = (sigma * sigma)[:, None] * np.maximum(1.0 - alpha * lam - lam * lam, 0.0)
-        new_beta = np.einsum("nab,nb->na", a_inv, bu + np.einsum("ns,sa,ns->na", wc, xc, ey))
-        r = ey - new_beta @ xc.T
-        new_sigma = np.maximum(np.sqrt(np.maximum(rss_unc(new_beta) + (wc * (r * r + var)).sum(axis=1), 0.0) / sw), 1e-6)
-        done = np.max(np.abs(new_beta - beta)) < 1e-8 and np.max(np.abs(new_sigma - sigma)) < 1e-8
-        beta, sigma = new_beta, new_sigma
-        if done:
+        z = th[:, None] * yc[None, :] - gam @ xc.T
+        lam = mills(z)
+        d = lam * (z + lam)
+        g_gam = th[:, None] * axy - np.einsum("nab,nb->na", axx, gam) - (wc * lam) @ xc
+        g_th = nu / th - th * ayy + np.einsum("na,na->n", gam, axy) + (wc * lam) @ yc
+        h = np.empty((n, 6, 6))
+        h[:, :5, :5] = -axx - weighted_cross(wc * d, xc)
+        h[:, :5, 5] = h[:, 5, :5] = axy + (wc * d * yc[None, :]) @ xc
+        h[:, 5, 5] = -nu / (th * th) - ayy - (wc * d) @ (yc * yc)
+        g = np.concatenate([g_gam, g_th[:, None]], axis=1)
+        step = -np.linalg.solve(h - np.eye(6)[None] * 1e-12, g[..., None])[..., 0]
+        step[~active] = 0.0
+        t = np.ones(n)
+        for _ in range(12):
+            new_th = th + t * step[:, 5]
+            ok = new_th > 0
+            new_ll = np.where(ok, loglik(gam + t[:, None] * step[:, :5], np.where(ok, new_th, th)), -np.inf)
+            better = new_ll >= ll - 1e-10 * np.abs(ll)
+            if better.all():
+                break
+            t = np.where(better, t, t / 2)
+        else:
+            # no ascent left at working precision: the node has converged
+            t = np.where(better, t, 0.0)
+            active &= better
+        gam, th = gam + t[:, None] * step[:, :5], th + t * step[:, 5]
+        ll = np.maximum(ll, loglik(gam, th))
+        active &= np.max(np.abs(t[:, None] * step), axis=1) > 1e-10
+        if not active.any():
             break
-    return beta, sigma
+    sigma = 1.0 / th
+    return gam * sigma[:, None], sigma

@@ -106,8 +106,8 @@ def test_censored_nodes_reach_the_likelihood_maximum():
             if not improved:
                 step /= 2
         xn = np.array([1.0, tn[n] - tc, qn[n] - qc, math.sin(2 * math.pi * tn[n]), math.cos(2 * math.pi * tn[n])])
-        assert abs(yhat[n] - xn @ beta) < 2e-3
-        assert abs(se[n] - sigma) < 2e-3
+        assert abs(yhat[n] - xn @ beta) < 2e-4
+        assert abs(se[n] - sigma) < 2e-4
 
 
 def test_without_edge_adjustment_windows_start_at_seven_years():
