@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.dates import dec_year
 from rivulet.operators.wrtds_math import bilinear, local_fit, mills
+from rivulet.session import ship_package
 
 KEY = ["stream_id", "variable"]
 W_YEARS, W_LOGQ, W_SEASON = 7.0, 2.0, 0.5
@@ -107,6 +108,7 @@ def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...]
     both carry them.  Output: keys, i, j, yhat, se, censored, conc_hat.
     """
     keys = KEY + list(extra_keys)
+    ship_package(samples.sparkSession)
     work = slabs.join(samples.select(*keys, "t", "lnq", "y", "uncen"), keys)
     schema = ", ".join([f"{k} {'string' if k in KEY else 'int'}" for k in keys]) + \
         ", i int, j int, yhat double, se double, censored boolean"
@@ -179,6 +181,7 @@ DAILY_SCHEMA_COLS = [c.split()[0] for c in DAILY_SCHEMA.split(", ")]
 
 def daily_estimates(surface: DataFrame, meta: DataFrame, days: DataFrame) -> DataFrame:
     """Daily concentration (mg/L), flux (kg/day) and their flow-normalized values per series."""
+    ship_package(surface.sparkSession)
     s = surface.join(meta, KEY)
     d = days.join(meta.select(*KEY), "stream_id")
     return s.groupBy(*KEY).cogroup(d.groupBy(*KEY)).applyInPandas(_daily_group, DAILY_SCHEMA)

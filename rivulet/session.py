@@ -60,6 +60,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rivulet`` importable by the Python workers of a local session.
+
+    Grouped pandas functions are pickled by reference to this package, so workers must import it.
+    A cluster ships it with ``--py-files`` or an installed wheel; a local session gets a zip of
+    the package added once, whatever folder the session was started from.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or id(sc) in _SHIPPED:
+        return
+    import shutil
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="rivulet-code-")
+    archive = shutil.make_archive(os.path.join(folder, "rivulet"), "zip", os.path.dirname(package), "rivulet")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+
+
 def _count():
     n = 0
     while True:
