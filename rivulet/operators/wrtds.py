@@ -200,10 +200,12 @@ def kalman_daily(daily: DataFrame, samples: DataFrame, rho: float = RHO) -> Data
     z = F.when(F.col("unc") == 1, zc).when(F.col("unc") == 0, -_mills_col(zc))
     d = d.withColumn("z", z).withColumn("dn", F.unix_date("date"))
     back = Window.partitionBy(*KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    fwd = Window.partitionBy(*KEY).orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    # the next sample: a running frame over reversed date order (a frame reaching to the end of
+    # the partition would be recomputed for every row)
+    fwd = Window.partitionBy(*KEY).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumns({
         "za": F.last("z", True).over(back), "a": F.last(F.when(F.col("z").isNotNull(), F.col("dn")), True).over(back),
-        "zb": F.first("z", True).over(fwd), "b": F.first(F.when(F.col("z").isNotNull(), F.col("dn")), True).over(fwd)})
+        "zb": F.last("z", True).over(fwd), "b": F.last(F.when(F.col("z").isNotNull(), F.col("dn")), True).over(fwd)})
     r = F.lit(rho)
     ta, tb = F.col("dn") - F.col("a"), F.col("b") - F.col("dn")
     both = F.col("za").isNotNull() & F.col("zb").isNotNull() & (F.col("b") > F.col("a"))
