@@ -119,6 +119,9 @@ def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y:
     scale = np.power(growth, np.maximum(k, 0)).astype(float)[:, None]
     w = tricube(dt / (wy[:, None] * scale)) * tricube(dq / (w_logq * scale)) * tricube(ds / w_season)
     w[~fitted] = 0.0
+    # only samples inside some node's window enter the solves
+    keep = (w > 0).any(axis=0)
+    w, ts, qs, y, uncen = w[:, keep], ts[keep], qs[keep], y[keep], uncen[keep]
     x = np.stack([np.ones_like(ts), ts - tc, qs - qc, np.sin(TWO_PI * ts), np.cos(TWO_PI * ts)], axis=1)
     a = weighted_cross(w, x)
     b = w @ (x * y[:, None])
