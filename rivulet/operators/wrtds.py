@@ -75,7 +75,7 @@ def grid_meta(samples: DataFrame, days: DataFrame) -> DataFrame:
 SLAB_STEPS = 16               # time nodes per slab: one year of the grid per task
 NODE_SAMPLE_CELLS = 1_000_000  # nodes x samples fitted at once inside a task
 
-def _slab_fitter(keys: list[str]):
+def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int):
     """A grouped function fitting the time nodes i_lo..i_hi (all ln Q levels) of one group."""
     schema_keys = [k for k in keys if k not in KEY]
 
@@ -91,7 +91,7 @@ def _slab_fitter(keys: list[str]):
         # nodes in chunks so the (nodes x samples) work arrays stay small for dense records
         step = max(1, NODE_SAMPLE_CELLS // max(len(ts), 1))
         parts = [local_fit(tn[a:a + step], qn[a:a + step], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON,
-                           MIN_OBS, MIN_UNCEN, GROWTH) for a in range(0, len(tn), step)]
+                           min_obs, min_uncen, GROWTH) for a in range(0, len(tn), step)]
         yhat, se, cens, fitted = (np.concatenate([p[k] for p in parts]) for k in range(4))
         out = {k: first[k] for k in KEY + schema_keys}
         out.update({"i": ii[fitted].astype("int32"), "j": jj[fitted].astype("int32"), "yhat": yhat[fitted],
@@ -101,22 +101,25 @@ def _slab_fitter(keys: list[str]):
     return fit_slab
 
 
-def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...] = (), min_obs: int = MIN_OBS,
+              min_uncen: int = MIN_UNCEN) -> DataFrame:
     """Fit the nodes of the given slabs: rows of grid extents with a time-node range i_lo..i_hi.
 
     ``extra_keys`` further split the series, e.g. bootstrap replicates; samples and slabs must
-    both carry them.  Output: keys, i, j, yhat, se, censored, conc_hat.
+    both carry them.  ``min_obs`` and ``min_uncen`` are the sample counts a window must reach.
+    Output: keys, i, j, yhat, se, censored, conc_hat.
     """
     keys = KEY + list(extra_keys)
     ship_package(samples.sparkSession)
     work = slabs.join(samples.select(*keys, "t", "lnq", "y", "uncen"), keys)
     schema = ", ".join([f"{k} {'string' if k in KEY else 'int'}" for k in keys]) + \
         ", i int, j int, yhat double, se double, censored boolean"
-    surf = work.groupBy(*keys, "i_lo").applyInPandas(_slab_fitter(keys), schema)
+    surf = work.groupBy(*keys, "i_lo").applyInPandas(_slab_fitter(keys, min_obs, min_uncen), schema)
     return surf.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
 
 
-def fit_surface(samples: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fit_surface(samples: DataFrame, days: DataFrame, min_obs: int = MIN_OBS,
+                min_uncen: int = MIN_UNCEN) -> tuple[DataFrame, DataFrame]:
     """Fitted grid per series: (surface rows i, j, yhat, se, censored, conc_hat; grid extents).
 
     Each series' grid is cut into slabs of one year of time nodes; the series' samples are
@@ -126,7 +129,8 @@ def fit_surface(samples: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFra
     """
     meta = grid_meta(samples, days)
     slabs = meta.withColumn("i_lo", F.explode(F.sequence(F.lit(0), F.col("n_t") - 1, F.lit(SLAB_STEPS))))
-    return fit_slabs(samples, slabs.withColumn("i_hi", F.col("i_lo") + SLAB_STEPS - 1)), meta
+    return fit_slabs(samples, slabs.withColumn("i_hi", F.col("i_lo") + SLAB_STEPS - 1), min_obs=min_obs,
+                     min_uncen=min_uncen), meta
 
 
 def censored_nodes(samples: DataFrame, days: DataFrame) -> DataFrame:

@@ -71,8 +71,10 @@ def test_year_weights_reproduce_daily_flow_normalization(series):
 def test_pair_nodes_fit_like_the_full_surface(series):
     samples, days, surface, meta, _ = series
     _, weights, _ = B.pair_trend_table(samples, days, meta)
-    part = W.fit_slabs(samples, B.year_slabs(weights, meta)).alias("p")
-    j = part.join(surface.alias("s"), W.KEY + ["i", "j"])
+    part = W.fit_slabs(samples, B.year_slabs(weights, meta), min_obs=B.PAIR_MIN_OBS,
+                       min_uncen=B.PAIR_MIN_UNCEN).alias("p")
+    full, _ = W.fit_surface(samples, days, min_obs=B.PAIR_MIN_OBS, min_uncen=B.PAIR_MIN_UNCEN)
+    j = part.join(full.alias("s"), W.KEY + ["i", "j"])
     assert j.count() == part.count() > 0
     # censored nodes come from an EM that stops at steps below 1e-8; others are closed-form
     err = F.abs(F.col("p.yhat") - F.col("s.yhat"))
