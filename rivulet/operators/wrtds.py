@@ -76,9 +76,18 @@ SLAB_STEPS = 16               # time nodes per slab: one year of the grid per ta
 NODE_SAMPLE_CELLS = 1_000_000  # nodes x samples fitted at once inside a task
 
 def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int):
-    """A grouped function fitting the time nodes i_lo..i_hi (all ln Q levels) of one group."""
+    """A grouped function fitting the time nodes i_lo..i_hi (all ln Q levels) of one group.
+
+    A group may hold several values of the keys beyond the series (e.g. a batch of bootstrap
+    replicates); each is fitted from its own samples.
+    """
     schema_keys = [k for k in keys if k not in KEY]
 
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        if not schema_keys:
+            return fit_slab(pdf)
+        return pd.concat([fit_slab(part) for _, part in pdf.groupby(schema_keys, sort=False)], ignore_index=True)
+
     def fit_slab(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
         n_t, t_lo = int(first["n_t"]), float(first["t_lo"])
@@ -98,15 +107,17 @@ def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int):
                     "se": se[fitted], "censored": cens[fitted]})
         return pd.DataFrame(out)
 
-    return fit_slab
+    return fit_group
 
 
 def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...] = (), min_obs: int = MIN_OBS,
-              min_uncen: int = MIN_UNCEN) -> DataFrame:
+              min_uncen: int = MIN_UNCEN, batch: int = 1) -> DataFrame:
     """Fit the nodes of the given slabs: rows of grid extents with a time-node range i_lo..i_hi.
 
     ``extra_keys`` further split the series, e.g. bootstrap replicates; samples and slabs must
     both carry them.  ``min_obs`` and ``min_uncen`` are the sample counts a window must reach.
+    With ``batch`` > 1 the first extra key (an integer such as the replicate id) is grouped in
+    batches of that many values per task, which cuts the per-group overhead of many small fits.
     Output: keys, i, j, yhat, se, censored, conc_hat.
     """
     keys = KEY + list(extra_keys)
@@ -114,7 +125,11 @@ def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...]
     work = slabs.join(samples.select(*keys, "t", "lnq", "y", "uncen"), keys)
     schema = ", ".join([f"{k} {'string' if k in KEY else 'int'}" for k in keys]) + \
         ", i int, j int, yhat double, se double, censored boolean"
-    surf = work.groupBy(*keys, "i_lo").applyInPandas(_slab_fitter(keys, min_obs, min_uncen), schema)
+    group = [*keys, "i_lo"]
+    if extra_keys and batch > 1:
+        work = work.withColumn("_batch", F.floor(F.col(extra_keys[0]) / batch))
+        group = [*KEY, *extra_keys[1:], "_batch", "i_lo"]
+    surf = work.groupBy(*group).applyInPandas(_slab_fitter(keys, min_obs, min_uncen), schema)
     return surf.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
 
 

@@ -158,3 +158,15 @@ def test_fit_diary_append_is_idempotent_per_run(spark, tmp_path):
     assert sorted(log.columns) == sorted(["run_id", "stream_id", "variable", "started_at", "ended_at", "outcome"])
     counts = {r["run_id"]: r["count"] for r in log.groupBy("run_id").count().collect()}
     assert counts == {"r1": 2, "r2": 1}
+
+
+def test_replicate_batches_fit_like_single_replicates(series):
+    samples, days, _, meta = series[0], series[1], series[2], series[3]
+    _, weights, _ = B.pair_trend_table(samples, days, meta)
+    reps = B.draw_blocks(samples, n_boot=5, block_days=200, seed=9).cache()
+    slabs = B.year_slabs(weights, meta).withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(4))))
+    one = W.fit_slabs(reps, slabs, ("rep",), batch=1)
+    many = W.fit_slabs(reps, slabs, ("rep",), batch=3)
+    cols = [*W.KEY, "rep", "i", "j", "yhat", "se", "censored"]
+    assert one.count() == many.count() > 0
+    assert one.select(*cols).exceptAll(many.select(*cols)).count() == 0
