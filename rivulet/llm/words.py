@@ -114,3 +114,25 @@ def gram_starts(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 def gram_hashes(hashes: np.ndarray, starts: np.ndarray, size: int | np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` words that begins at ``starts``."""
     return _segment_hashes(hashes, starts, starts + size, _WORD_BASE)
+
+
+def distinct_words(words: Words) -> tuple[list[bytes], np.ndarray]:
+    """The different words of a chunk, and for every word its place in that list."""
+    _, at, place = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+    data = words.data.tobytes()
+    return [data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist())], place
+
+
+class WordMemory(dict):
+    """Results per word, kept between chunks and emptied when they grow past a fixed number."""
+
+    limit = 400_000
+
+    def results(self, found: list[bytes], compute) -> list:
+        """The result of every word; ``compute`` gets a list of the words not seen before."""
+        new = [word for word in found if word not in self]
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            new = found
+        self.update(zip(new, compute(new)))
+        return [self[word] for word in found]
