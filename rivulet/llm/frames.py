@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from rivulet.session import scratch_path, ship_package
 
 
-def map_arrow(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_arrow(frame: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable by the workers of local sessions."""
     ship_package(frame.sparkSession)
     return frame.mapInArrow(function, schema)
