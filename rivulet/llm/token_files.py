@@ -16,7 +16,9 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,21 +38,30 @@ READ_ROWS = 5_000
 def _encode(texts: pa.Array, tokenizer, memory: WordMemory, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of some texts, each followed by ``end_id``, and the number of ids of each text.
 
-    The tokenizer splits at white space before it forms tokens, so every different word is encoded
-    once and its ids are copied to where it occurs.
+    The tokenizer splits at white space, and between letters and punctuation, before it forms
+    tokens. So every different word is encoded once and its ids are copied to where it occurs.
     """
-    words = split_words(texts)
+    words = split_words(texts, marks=True)
     found, place = distinct_words(words)
-    compute = lambda new: [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch([w.decode("utf-8") for w in new], add_special_tokens=False)]
+    compute = lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)]
     ids = memory.results(found, compute)
-    sizes = np.array([len(x) for x in ids], np.int64)
-    flat, begin = np.concatenate([*ids, np.zeros(0, np.uint32)]), np.cumsum(sizes) - sizes
+    sizes = np.array([len(x) for x in ids], np.int64) // 4
+    flat, begin = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
     counts = sizes[place]
     ends = np.concatenate([[0], np.cumsum(counts)])
     out = flat[np.repeat(begin[place] - ends[:-1], counts) + np.arange(ends[-1])]
     return np.insert(out, ends[words.first[1:]], end_id), np.diff(ends[words.first]) + 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> tuple:
+    """A tokenizer and the words it has encoded, kept by a worker from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json), WordMemory(800_000)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 1) -> DataFrame:
     """Encode every whole text and write the ids in ascending ``doc_id`` order below ``folder``.
 
@@ -63,10 +74,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, memory = Tokenizer.from_str(shared.value), WordMemory()
+        tokenizer, memory = _encoder(shared.value)
         width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         store, root = fs.FileSystem.from_uri(folder)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"

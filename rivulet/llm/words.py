@@ -16,6 +16,11 @@ import pyarrow as pa
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK = np.zeros(256, dtype=bool)
+MARK[list(b"!#$%&*,.:;?")] = True
+
 CHUNK_BYTES = 2 << 20
 
 # odd multipliers of the polynomial hashes, and their inverses modulo 2**64
@@ -68,8 +73,11 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple
         low = high
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of all texts of a large_string column without nulls."""
+def split_words(texts: pa.Array, lower: bool = False, marks: bool = False) -> Words:
+    """Find the words of all texts of a large_string column without nulls.
+
+    With ``marks``, a word also ends where punctuation follows an ASCII letter.
+    """
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data_buffer or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
@@ -82,6 +90,9 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | fresh[1:-1]
     ends[:-1] &= ~inside[1:] | fresh[1:-1]
+    if marks:
+        cut = np.flatnonzero(LETTER[data[:-1]] & MARK[data[1:]] & ~fresh[1:-1])
+        ends[cut] = begins[cut + 1] = True
     start = np.flatnonzero(begins)
     return Words(data, np.searchsorted(start, offsets), start, np.flatnonzero(ends) + 1)
 
@@ -124,15 +135,16 @@ def distinct_words(words: Words) -> tuple[list[bytes], np.ndarray]:
 
 
 class WordMemory(dict):
-    """Results per word, kept between chunks and emptied when they grow past a fixed number."""
+    """Results per word, kept between chunks; no more are added past a fixed number."""
 
-    limit = 400_000
+    def __init__(self, limit: int = 400_000):
+        super().__init__()
+        self.limit = limit
 
     def results(self, found: list[bytes], compute) -> list:
-        """The result of every word; ``compute`` gets a list of the words not seen before."""
+        """The result of every word; ``compute`` gets a list of the words that are not kept."""
         new = [word for word in found if word not in self]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = found
-        self.update(zip(new, compute(new)))
-        return [self[word] for word in found]
+        fresh = dict(zip(new, compute(new)))
+        if len(self) + len(fresh) <= self.limit:
+            self.update(fresh)
+        return [fresh[word] if word in fresh else self[word] for word in found]
