@@ -25,7 +25,7 @@ from rivulet.llm.frames import map_arrow, written
 from rivulet.llm.words import gram_hashes, gram_starts, mix, split_words, text_chunks, word_hashes
 from rivulet.sources.tables import read_table
 
-ORDER_BITS = 22
+MAX_ORDER_BITS = 26
 SALT = np.uint64(0x5851F42D4C957F2D)
 BLOCK_RATIO = 1.04
 
@@ -49,9 +49,10 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _sets(texts: pa.Array, size: int, levels: np.ndarray) -> Iterator[np.ndarray]:
     """Per text its different shingles, rarest first: 6 bits of frequency level above 58 of hash."""
+    bits = len(levels).bit_length() - 1
     for _, chunk in text_chunks(texts):
         hashes, begin = shingles(chunk, size)
-        level = np.minimum(levels[(hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)], 63).astype(np.uint64)
+        level = np.minimum(levels[(hashes >> np.uint64(64 - bits)).astype(np.int64)], 63).astype(np.uint64)
         keys = (level << np.uint64(58)) | (hashes >> np.uint64(6))
         for a, b in zip(begin[:-1], begin[1:]):
             yield np.unique(keys[a:b])
@@ -64,11 +65,17 @@ def _list_array(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How often shingles occur, by cells. Any order of shingles gives the same groups; one that
+    tells rare from common shingles gives short lists, so the cells follow the size of the texts,
+    up to a fixed number."""
+    words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
+    bits = min(MAX_ORDER_BITS, sketch.bits_for(words / 12))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes_of = lambda batch: (shingles(chunk, size)[0] for _, chunk in text_chunks(batch.column(0)))
-        return sketch.partition_sketches(batches, hashes_of, ORDER_BITS)
+        return sketch.partition_sketches(batches, hashes_of, bits)
 
-    return sketch.count_levels(map_arrow(docs.select("text"), run, sketch.SCHEMA), ORDER_BITS)
+    return sketch.count_levels(map_arrow(docs.select("text"), run, sketch.SCHEMA), bits)
 
 
 def _signatures(docs: DataFrame, size: int, percent: int, levels) -> DataFrame:
@@ -154,8 +161,7 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     signed = written(_signatures(docs, size, percent, levels), "signatures")
     # equal sets form a class that its smallest document stands for
     classes = written(signed.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("doc_id")), "classes")
-    sets = signed.join(classes.select("doc_id"), "doc_id", "leftsemi")
-    listed = _listed(written(sets.select("doc_id", "n", "prefix"), "representatives"), share)
+    listed = _listed(signed, share).join(classes.select(F.col("doc_id").alias("doc")), "doc", "leftsemi")
 
     # the largest set that an entry can still link to, from its position: the rest must overlap enough
     t = percent / 100
