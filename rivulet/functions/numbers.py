@@ -25,11 +25,12 @@ def strip(c) -> Column:
 def parse_number(c) -> Column:
     """Text as a double: a plain decimal number with optional outer white space, else NULL.
 
-    Blanks, codes such as NA or <LOD, NaN and Infinity do not match the pattern.  The text is
-    referenced once (one regex extract, one cast), keeping generated code small.
+    Blanks, codes such as NA or <LOD, NaN and Infinity do not match the pattern, and numbers too
+    large for a double are no finite number either.
     """
     inner = NUMBER_PATTERN[1:-1]
-    return F.regexp_extract(col_of(c), r"^\s*(" + inner + r")\s*$", 1).try_cast("double")
+    number = F.regexp_extract(col_of(c), r"^\s*(" + inner + r")\s*$", 1).try_cast("double")
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def amount_value(c) -> Column:

@@ -45,11 +45,11 @@ def to_cms(flow, unit) -> Column:
 
 
 def model_weight(variable) -> Column:
-    return _lookup(col_of(variable), MODEL_WEIGHTS)
+    return _lookup(col_of(variable), MODEL_WEIGHTS | {"P": MODEL_WEIGHTS["PO4"]})
 
 
 def report_weight(variable) -> Column:
-    return _lookup(col_of(variable), REPORT_WEIGHTS)
+    return _lookup(col_of(variable), REPORT_WEIGHTS | {"P": REPORT_WEIGHTS["PO4"]})
 
 
 def micromolar_to_mgl(value, variable) -> Column:
@@ -78,6 +78,6 @@ def site_mdl(variable) -> Column:
     """The site sheet's detection limit (mg/L) for a nutrient, from its lookup-group column."""
     v = col_of(variable)
     expr = None
-    for name, column in MDL_COLUMNS.items():
+    for name, column in (MDL_COLUMNS | {"P": MDL_COLUMNS["PO4"]}).items():
         expr = F.when(v == name, F.col(column)) if expr is None else expr.when(v == name, F.col(column))
     return expr

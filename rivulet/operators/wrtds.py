@@ -45,7 +45,8 @@ def prepare_series(chemistry: DataFrame, discharge: DataFrame) -> tuple[DataFram
 
     samples: stream_id, variable, date, t, lnq, q, y (ln of value, or of the limit when censored),
              uncen, conc (mg/L, the limit when censored)
-    days:    stream_id, date, t, lnq, q (zero flows raised to 0.1 % of the stream's mean flow)
+    days:    stream_id, variable, date, t, lnq, q (zero flows raised to 0.1 % of the stream's mean
+             flow), from 366 days before the series' first sample to 91 days after its last
     """
     sid = F.concat(F.col("lter"), F.lit("__"), F.col("stream_name"))
     w = Window.partitionBy("stream_id")
@@ -56,17 +57,20 @@ def prepare_series(chemistry: DataFrame, discharge: DataFrame) -> tuple[DataFram
     cens = F.col("remarks") == "<"
     conc = F.when(cens, F.col("mdl_mgl")).otherwise(F.col("value_mgl"))
     s = chemistry.select(sid.alias("stream_id"), "variable", "date", conc.alias("conc"), (~cens).alias("uncen"))
-    s = s.join(days, ["stream_id", "date"]).select(*KEY, "date", "t", "lnq", "q", F.log("conc").alias("y"), "uncen", "conc")
+    s = s.where("conc > 0")
+    record = s.groupBy(*KEY).agg(F.date_sub(F.min("date"), 366).alias("first"), F.date_add(F.max("date"), 91).alias("last"))
+    days = days.join(record, "stream_id").where("date BETWEEN first AND last").select(*KEY, "date", "t", "lnq", "q")
+    s = s.join(days, [*KEY, "date"]).select(*KEY, "date", "t", "lnq", "q", F.log("conc").alias("y"), "uncen", "conc")
     return s, days
 
 
 def grid_meta(samples: DataFrame, days: DataFrame) -> DataFrame:
     """Grid extent per series: time from the floor of the first to the ceiling of the last day,
     ln Q from 0.05 below the smallest to 0.05 above the largest daily flow."""
-    d = days.groupBy("stream_id").agg(F.floor(F.min("t")).alias("t_lo"), F.ceil(F.max("t")).alias("t_hi"),
+    d = days.groupBy(*KEY).agg(F.floor(F.min("t")).alias("t_lo"), F.ceil(F.max("t")).alias("t_hi"),
                                        (F.min("lnq") - 0.05).alias("lq_lo"), (F.max("lnq") + 0.05).alias("lq_hi"))
     keys = samples.select(*KEY).distinct()
-    m = keys.join(d, "stream_id")
+    m = keys.join(d, KEY)
     return m.select(*KEY, F.col("t_lo").cast("double").alias("t_lo"),
                     ((F.col("t_hi") - F.col("t_lo")) * 16 + 1).cast("int").alias("n_t"), "lq_lo",
                     ((F.col("lq_hi") - F.col("lq_lo")) / (N_LOGQ - 1)).alias("lq_step"))
@@ -202,7 +206,7 @@ def daily_estimates(surface: DataFrame, meta: DataFrame, days: DataFrame) -> Dat
     """Daily concentration (mg/L), flux (kg/day) and their flow-normalized values per series."""
     ship_package(surface.sparkSession)
     s = surface.join(meta, KEY)
-    d = days.join(meta.select(*KEY), "stream_id")
+    d = days.join(meta.select(*KEY), KEY)
     return s.groupBy(*KEY).cogroup(d.groupBy(*KEY)).applyInPandas(_daily_group, DAILY_SCHEMA)
 
 

@@ -1,9 +1,9 @@
 """The three model inputs: daily discharge, samples with censoring remarks, and stream info.
 
-Eligible series: nutrients of streams that are selected in the site sheet (use_model 'yes'),
-have discharge and chemistry, at least 45 sampled days and less than a third of days below the
-detection limit.  Chemistry is year-cropped by the crop sheet and kept strictly inside the
-stream's discharge record; discharge is cropped to the series' windows and gap-filled.
+Chemistry is year-cropped by the crop sheet and kept strictly inside the discharge record of streams
+selected in the site sheet (use_model 'yes').  Series with at least 45 sampled days left, less than a
+third of them below the detection limit, are eligible.  Discharge is cropped to their windows and
+gap-filled.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ SERIES = ["lter", "stream_name", "variable"]
 class ModelInputs:
     chemistry: DataFrame   # lter, stream_name, variable, date, value_mgl, mdl_mgl, remarks
     discharge: DataFrame   # lter, stream_name, date, q_cms, indicate
-    info: DataFrame        # stream_id, lter, stream_name, station_nm, param_units, drain_sqkm
 
 
 def crop_master_years(spark: SparkSession, folder: str, master: DataFrame) -> DataFrame:
@@ -49,21 +48,14 @@ def build_inputs(spark: SparkSession, folder: str) -> ModelInputs:
     disc = dq.harmonize_discharge(spark, folder).checkpoint()
     measured = disc.where(F.col("q_cms").isNotNull())
 
-    # series eligibility (sample count and censoring share) on the full master
-    days = hz.series_days(master)
-    cens = hz.censoring(spark, folder, master).select(*SERIES, "share")
-    elig = (days.join(cens, SERIES, "left")
-            .where((F.col("n_days") >= hz.MIN_SAMPLE_DAYS) & F.col("variable").isin(*U.MODEL_VARIABLES)
-                   & F.coalesce(F.col("share") < hz.CENSORED_SHARE, F.lit(True)))
-            .select(*SERIES))
     chosen = sites.where(F.col("use_model") == "yes").select(*STREAM)
-    streams = chosen.intersect(measured.select(*STREAM)).intersect(master.select(*STREAM))
-    elig = elig.join(streams, STREAM, "left_semi")
+    streams = chosen.intersect(measured.select(*STREAM))
 
     # chemistry: year crop, nutrients in uM, mean over files per day, mg/L, remarks
     chem = crop_master_years(spark, folder, master)
-    chem = chem.where((F.col("units") == "uM") & F.col("variable").isin(*U.MODEL_VARIABLES)).join(elig, SERIES, "left_semi")
-    chem = chem.groupBy(*SERIES, "date").agg(F.avg("value").alias("um"))
+    chem = chem.where((F.col("units") == "uM") & F.col("variable").isin(*U.MODEL_VARIABLES)).join(streams, STREAM, "left_semi")
+    # phosphate and soluble reactive phosphorus are one series
+    chem = chem.withColumn("variable", U.output_variable("variable")).groupBy(*SERIES, "date").agg(F.avg("value").alias("um"))
     mdl = broadcast_if_small(sites.select(F.col("lter").alias("s_lter"), F.col("stream_name").alias("s_stream"),
                                           *sorted(set(U.MDL_COLUMNS.values()))))
     chem = chem.join(mdl, (chem["lter"] == mdl["s_lter"]) & (chem["stream_name"] == mdl["s_stream"]), "left")
@@ -73,22 +65,21 @@ def build_inputs(spark: SparkSession, folder: str) -> ModelInputs:
     # strictly inside the stream's measured discharge record
     rec = measured.groupBy(*STREAM).agg(F.min("date").alias("q0"), F.max("date").alias("q1"))
     chem = chem.join(rec, STREAM).where((F.col("date") > F.col("q0")) & (F.col("date") < F.col("q1"))).drop("q0", "q1")
-    chem = chem.where(F.col("value_mgl") > 0)
+    # what is left must suffice for a fit; values of 0 stay, as they lie below any detection limit
+    chem = chem.where(F.col("value_mgl") >= 0).checkpoint()
+    elig = chem.groupBy(*SERIES).agg(F.count("*").alias("n"), F.avg((F.col("remarks") == "<").cast("int")).alias("share"))
+    elig = elig.where((F.col("n") >= hz.MIN_SAMPLE_DAYS) & (F.col("share") < hz.CENSORED_SHARE)).select(*SERIES)
+    chem = chem.join(elig, SERIES, "left_semi").checkpoint()
 
     # discharge: crop to the series windows, then fill gaps
-    lim = hz.series_limits(spark, folder, master).join(elig, SERIES, "left_semi")
+    lim = hz.series_limits(spark, folder, chem)
     lim = lim.select(F.col("lter").alias("l_lter"), F.col("stream_name").alias("l_stream"), "disc_start", "disc_end")
     cond = ((measured["lter"] == lim["l_lter"]) & (measured["stream_name"] == lim["l_stream"])
             & (measured["date"] >= lim["disc_start"]) & (measured["date"] <= lim["disc_end"]))
     cropped = measured.join(lim, cond, "left_semi")
     filled = dq.fill_daily(cropped)
 
-    areas = find_drainage_areas(spark, folder).select(*STREAM, F.col("area_sqkm").alias("drain_sqkm"))
-    info = (chem.select(*STREAM).distinct().join(filled.select(*STREAM).distinct(), STREAM)
-            .join(areas, STREAM, "left")
-            .select(stream_id("lter", "stream_name").alias("stream_id"), *STREAM,
-                    F.col("stream_name").alias("station_nm"), F.lit("mg/L").alias("param_units"), "drain_sqkm"))
-    return ModelInputs(chemistry=chem, discharge=filled, info=info)
+    return ModelInputs(chemistry=chem, discharge=filled)
 
 
 def model_input_chemistry(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,4 +94,9 @@ def model_input_discharge(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_input_info(spark: SparkSession, folder: str) -> DataFrame:
     """Per modelled stream: identifiers, units label, drainage area and station name."""
-    return build_inputs(spark, folder).info
+    inputs = build_inputs(spark, folder)
+    areas = find_drainage_areas(spark, folder).select(*STREAM, F.col("area_sqkm").alias("drain_sqkm"))
+    streams = inputs.chemistry.select(*STREAM).distinct().join(inputs.discharge.select(*STREAM).distinct(), STREAM)
+    return streams.join(areas, STREAM, "left").select(
+        stream_id("lter", "stream_name").alias("stream_id"), *STREAM,
+        F.col("stream_name").alias("station_nm"), F.lit("mg/L").alias("param_units"), "drain_sqkm")

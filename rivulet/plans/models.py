@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import dec_year, period_rule, period_year
+from rivulet.functions.numbers import safe_divide
 from rivulet.operators import wrtds as W
 from rivulet.plans import harmonize as hz
 from rivulet.plans.model_inputs import build_inputs
@@ -32,7 +33,7 @@ def fit(spark: SparkSession, folder: str) -> Fit:
     counts = samples.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.count_if("uncen").alias("nu"))
     fit_keys = counts.where((F.col("n") >= W.MIN_OBS) & (F.col("nu") >= W.MIN_UNCEN)).select(*KEY)
     samples = samples.join(fit_keys, KEY, "left_semi").checkpoint()
-    days = days.join(samples.select("stream_id").distinct(), "stream_id", "left_semi").checkpoint()
+    days = days.join(samples.select(*KEY).distinct(), KEY, "left_semi").checkpoint()
     surface, meta = W.fit_surface(samples, days)
     surface = surface.checkpoint()
     daily = blank_estimates(spark, folder, W.daily_estimates(surface, meta, days)).checkpoint()
@@ -130,8 +131,8 @@ def _fit_stats(df: DataFrame, pred: str, prefix: str) -> list:
     lf, pf = y + F.col("lnq"), p + F.col("lnq")
     n = F.count(F.lit(1))
     return [
-        (1 - F.sum((y - p) ** 2) / (F.sum(y * y) - F.sum(y) ** 2 / n)).alias(f"{prefix}rsq_log_conc"),
-        (1 - F.sum((lf - pf) ** 2) / (F.sum(lf * lf) - F.sum(lf) ** 2 / n)).alias(f"{prefix}rsq_log_flux"),
+        (1 - safe_divide(F.sum((y - p) ** 2), F.sum(y * y) - F.sum(y) ** 2 / n)).alias(f"{prefix}rsq_log_conc"),
+        (1 - safe_divide(F.sum((lf - pf) ** 2), F.sum(lf * lf) - F.sum(lf) ** 2 / n)).alias(f"{prefix}rsq_log_flux"),
         F.sqrt(F.avg((y - p) ** 2)).alias(f"{prefix}rmse"),
         (100 * F.sqrt(F.exp(F.avg((y - p) ** 2)) - 1)).alias(f"{prefix}sep_pct"),
     ]
@@ -154,7 +155,7 @@ def bias(f: Fit) -> DataFrame:
     low = F.when(F.col("unc") == 1, F.col("obs")).otherwise(F.lit(0.0)) * F.col("q")
     high = F.col("obs") * F.col("q")
     g = s.groupBy(*KEY).agg(F.sum(est).alias("e"), F.sum(low).alias("lo"), F.sum(high).alias("hi"))
-    g = g.withColumns({"bias_low": (F.col("e") - F.col("hi")) / F.col("e"), "bias_high": (F.col("e") - F.col("lo")) / F.col("e")})
+    g = g.withColumns({"bias_low": safe_divide(F.col("e") - F.col("hi"), "e"), "bias_high": safe_divide(F.col("e") - F.col("lo"), "e")})
     return g.select(*KEY, "bias_low", "bias_high", ((F.col("bias_low") + F.col("bias_high")) / 2).alias("flux_bias"))
 
 
@@ -173,7 +174,7 @@ def annual(f: Fit) -> DataFrame:
     in_p, pa_year = period_year(F.col("date"), start, length)
     d = d.withColumns({"pa_year": pa_year, "in_p": in_p, "_len": length}).where(F.col("in_p"))
     g = d.groupBy(*KEY, "pa_year").agg(
-        F.count(F.lit(1)).alias("n_days"), F.first("_len").alias("_len"), F.avg("q").alias("q_cms"),
+        F.count("conc").alias("n_days"), F.first("_len").alias("_len"), F.avg("q").alias("q_cms"),
         F.avg("conc").alias("conc_mgl"), F.avg("fn_conc").alias("fn_conc_mgl"), F.avg("conc_kalman").alias("kalman_conc_mgl"),
         (F.avg("flux") * KG_DAY_TO_MKG_YEAR).alias("flux_10_6kg_yr"), (F.avg("fn_flux") * KG_DAY_TO_MKG_YEAR).alias("fn_flux_10_6kg_yr"),
         (F.avg("flux_kalman") * KG_DAY_TO_MKG_YEAR).alias("kalman_flux_10_6kg_yr"))
@@ -189,7 +190,7 @@ def annual_results(spark: SparkSession, folder: str) -> DataFrame:
 def monthly(f: Fit) -> DataFrame:
     d = _with_kalman(f)
     g = d.groupBy(*KEY, F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_days"), F.avg(dec_year("date")).alias("dec_year"), F.avg("q").alias("q_cms"),
+        F.count("conc").alias("n_days"), F.avg(dec_year("date")).alias("dec_year"), F.avg("q").alias("q_cms"),
         F.avg("conc").alias("conc_mgl"), F.avg("fn_conc").alias("fn_conc_mgl"), F.avg("conc_kalman").alias("kalman_conc_mgl"),
         (F.avg("flux") * KG_DAY_TO_MKG_YEAR).alias("flux_10_6kg_yr"), (F.avg("fn_flux") * KG_DAY_TO_MKG_YEAR).alias("fn_flux_10_6kg_yr"),
         (F.avg("flux_kalman") * KG_DAY_TO_MKG_YEAR).alias("kalman_flux_10_6kg_yr"))
