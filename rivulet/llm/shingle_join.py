@@ -28,6 +28,8 @@ from rivulet.sources.tables import read_table
 MAX_ORDER_BITS = 26
 SALT = np.uint64(0x5851F42D4C957F2D)
 BLOCK_RATIO = 1.04
+# texts and sets held at once by a task
+CHUNK_BYTES, CHUNK_ROWS = 1 << 19, 1_000
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +52,7 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _sets(texts: pa.Array, size: int, levels: np.ndarray) -> Iterator[np.ndarray]:
     """Per text its different shingles, rarest first: 6 bits of frequency level above 58 of hash."""
     bits = len(levels).bit_length() - 1
-    for _, chunk in text_chunks(texts):
+    for _, chunk in text_chunks(texts, CHUNK_BYTES):
         hashes, begin = shingles(chunk, size)
         level = np.minimum(levels[(hashes >> np.uint64(64 - bits)).astype(np.int64)], 63).astype(np.uint64)
         keys = (level << np.uint64(58)) | (hashes >> np.uint64(6))
@@ -58,6 +60,12 @@ def _sets(texts: pa.Array, size: int, levels: np.ndarray) -> Iterator[np.ndarray
             yield np.unique(keys[a:b])
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, len(batch), CHUNK_ROWS):
+            yield batch.slice(low, CHUNK_ROWS)
+
+
 def _list_array(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     values = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
@@ -69,10 +77,10 @@ def _frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
     tells rare from common shingles gives short lists, so the cells follow the size of the texts,
     up to a fixed number."""
     words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
-    bits = min(MAX_ORDER_BITS, sketch.bits_for(words / 12))
+    bits = min(MAX_ORDER_BITS, sketch.bits_for(words / 24))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes_of = lambda batch: (shingles(chunk, size)[0] for _, chunk in text_chunks(batch.column(0)))
+        hashes_of = lambda batch: (shingles(chunk, size)[0] for _, chunk in text_chunks(batch.column(0), CHUNK_BYTES))
         return sketch.partition_sketches(batches, hashes_of, bits)
 
     return sketch.count_levels(map_arrow(docs.select("text"), run, sketch.SCHEMA), bits)
@@ -82,14 +90,14 @@ def _signatures(docs: DataFrame, size: int, percent: int, levels) -> DataFrame:
     """Per document the size of its set, a 128-bit fingerprint of the set, and its rarest shingles."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = levels.value
-        for batch in batches:
+        for batch in _parts(batches):
             counts, high, low, prefixes = [], [], [], []
             for keys in _sets(batch.column(1), size, table):
                 n = len(keys)
                 counts.append(n)
                 high.append(np.bitwise_xor.reduce(mix(keys)) if n else np.uint64(0))
                 low.append(np.add.reduce(mix(keys ^ SALT)) if n else np.uint64(0))
-                prefixes.append(keys[:n - -(-percent * n // 100) + 1] if n else keys)
+                prefixes.append(keys[:n - -(-percent * n // 100) + 1].copy() if n else keys)
             yield pa.record_batch({"doc_id": batch.column(0), "n": pa.array(counts, pa.int64()),
                                    "high": pa.array(np.array(high, np.uint64).view(np.int64)),
                                    "low": pa.array(np.array(low, np.uint64).view(np.int64)), "prefix": _list_array(prefixes)})
@@ -135,7 +143,7 @@ def _overlaps(docs: DataFrame, pairs: DataFrame, size: int, levels) -> DataFrame
     wanted = docs.sparkSession.sparkContext.broadcast(sketch.present_cells(map_arrow(asked, count, sketch.SCHEMA), bits))
 
     def build(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             hit = pa.array(np.flatnonzero(sketch.in_cells(wanted.value, spread(batch.column(0)), bits)))
             batch = batch.take(hit)
             yield pa.record_batch({"doc": batch.column(0), "keys": _list_array(list(_sets(batch.column(1), size, levels.value)))})
