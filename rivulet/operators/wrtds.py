@@ -11,7 +11,7 @@ Work split:
   holds at most one sample per day, so this is bounded by the calendar, not by the data size);
 * one grouped pandas function per (series, slab) finds each node's window, the kernel weights
   and the weighted least-squares solution with numpy, and solves nodes whose window holds a
-  censored sample by the left-censored likelihood (EM);
+  censored sample by the left-censored likelihood;
 * daily and flow-normalized estimates interpolate one series' grid at its days in a cogrouped
   pandas function: a group is one series' grid and calendar, bounded by the record length;
 * the residual-carrying (Kalman) estimates are window functions over each series' days.
@@ -78,8 +78,15 @@ def grid_meta(samples: DataFrame, days: DataFrame) -> DataFrame:
 
 SLAB_STEPS = 16               # time nodes per slab: one year of the grid per task
 NODE_SAMPLE_CELLS = 1_000_000  # nodes x samples fitted at once inside a task
+FAILED_NODE = -1              # time node of the row that stands for a slab whose fit failed
 
-def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int):
+
+def _needed(uncen: np.ndarray, min_obs: int, min_uncen: int, spare: int = 0) -> tuple[int, int]:
+    """The sample counts a window must reach: no more than the record holds beyond ``spare`` samples."""
+    return max(min(min_obs, len(uncen) - spare), 1), max(min(min_uncen, int(uncen.sum()) - spare), 1)
+
+
+def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int, keep_going: bool):
     """A grouped function fitting the time nodes i_lo..i_hi (all ln Q levels) of one group.
 
     A group may hold several values of the keys beyond the series (e.g. a batch of bootstrap
@@ -89,8 +96,20 @@ def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int):
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         if not schema_keys:
+            return fit_part(pdf)
+        return pd.concat([fit_part(part) for _, part in pdf.groupby(schema_keys, sort=False)], ignore_index=True)
+
+    def fit_part(pdf: pd.DataFrame) -> pd.DataFrame:
+        if not keep_going:
             return fit_slab(pdf)
-        return pd.concat([fit_slab(part) for _, part in pdf.groupby(schema_keys, sort=False)], ignore_index=True)
+        try:
+            nodes = fit_slab(pdf)
+            if np.isfinite(nodes["yhat"]).all():
+                return nodes
+        except (ValueError, ArithmeticError, np.linalg.LinAlgError):
+            pass
+        return pd.DataFrame([{k: pdf[k].iloc[0] for k in keys} | {"i": FAILED_NODE, "j": 0, "yhat": np.nan, "se": np.nan,
+                                                                  "censored": False}])
 
     def fit_slab(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
@@ -103,8 +122,10 @@ def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int):
         y, uncen = pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool)
         # nodes in chunks so the (nodes x samples) work arrays stay small for dense records
         step = max(1, NODE_SAMPLE_CELLS // max(len(ts), 1))
+        # a sample exactly half a year from a node has no weight there, so short records can't count on it
+        need = _needed(uncen[(ts / T_STEP) % 1 != 0], min_obs, min_uncen)
         parts = [local_fit(tn[a:a + step], qn[a:a + step], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON,
-                           min_obs, min_uncen, GROWTH) for a in range(0, len(tn), step)]
+                           *need, GROWTH) for a in range(0, len(tn), step)]
         yhat, se, cens, fitted = (np.concatenate([p[k] for p in parts]) for k in range(4))
         out = {k: first[k] for k in KEY + schema_keys}
         out.update({"i": ii[fitted].astype("int32"), "j": jj[fitted].astype("int32"), "yhat": yhat[fitted],
@@ -115,13 +136,15 @@ def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int):
 
 
 def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...] = (), min_obs: int = MIN_OBS,
-              min_uncen: int = MIN_UNCEN, batch: int = 1) -> DataFrame:
+              min_uncen: int = MIN_UNCEN, batch: int = 1, keep_going: bool = False) -> DataFrame:
     """Fit the nodes of the given slabs: rows of grid extents with a time-node range i_lo..i_hi.
 
     ``extra_keys`` further split the series, e.g. bootstrap replicates; samples and slabs must
-    both carry them.  ``min_obs`` and ``min_uncen`` are the sample counts a window must reach.
+    both carry them.  ``min_obs`` and ``min_uncen`` are the sample counts a window must reach;
+    a record with fewer is used whole.
     With ``batch`` > 1 the first extra key (an integer such as the replicate id) is grouped in
     batches of that many values per task, which cuts the per-group overhead of many small fits.
+    With ``keep_going`` a slab whose fit fails or is not finite gives one row with i = FAILED_NODE instead of an error.
     Output: keys, i, j, yhat, se, censored, conc_hat.
     """
     keys = KEY + list(extra_keys)
@@ -133,12 +156,12 @@ def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...]
     if extra_keys and batch > 1:
         work = work.withColumn("_batch", F.floor(F.col(extra_keys[0]) / batch))
         group = [*KEY, *extra_keys[1:], "_batch", "i_lo"]
-    surf = work.groupBy(*group).applyInPandas(_slab_fitter(keys, min_obs, min_uncen), schema)
+    surf = work.groupBy(*group).applyInPandas(_slab_fitter(keys, min_obs, min_uncen, keep_going), schema)
     return surf.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
 
 
 def fit_surface(samples: DataFrame, days: DataFrame, min_obs: int = MIN_OBS,
-                min_uncen: int = MIN_UNCEN) -> tuple[DataFrame, DataFrame]:
+                min_uncen: int = MIN_UNCEN, keep_going: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fitted grid per series: (surface rows i, j, yhat, se, censored, conc_hat; grid extents).
 
     Each series' grid is cut into slabs of one year of time nodes; the series' samples are
@@ -149,13 +172,30 @@ def fit_surface(samples: DataFrame, days: DataFrame, min_obs: int = MIN_OBS,
     meta = grid_meta(samples, days)
     slabs = meta.withColumn("i_lo", F.explode(F.sequence(F.lit(0), F.col("n_t") - 1, F.lit(SLAB_STEPS))))
     return fit_slabs(samples, slabs.withColumn("i_hi", F.col("i_lo") + SLAB_STEPS - 1), min_obs=min_obs,
-                     min_uncen=min_uncen), meta
+                     min_uncen=min_uncen, keep_going=keep_going), meta
 
 
-def censored_nodes(samples: DataFrame, days: DataFrame) -> DataFrame:
-    """The grid nodes solved by the left-censored likelihood, with their estimates."""
-    surf, _ = fit_surface(samples, days)
-    return surf.where(F.col("censored"))
+def _fit_without_own_sample(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Estimates at the samples of one year, each from all other samples of its series."""
+    ts, qs = pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float)
+    y, uncen = pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool)
+    own = np.nonzero(np.floor(ts) == float(pdf["slab"].iloc[0]))[0]
+    step = max(1, NODE_SAMPLE_CELLS // len(ts))
+    need = _needed(uncen, MIN_OBS, MIN_UNCEN, spare=1)
+    parts = [local_fit(ts[k], qs[k], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON, *need, GROWTH, left_out=k)
+             for k in (own[a:a + step] for a in range(0, len(own), step))]
+    yhat, se, _, fitted = (np.concatenate([p[k] for p in parts]) for k in range(4))
+    out = pdf.iloc[own][[*KEY, "date"]].assign(yhat=yhat, se=se)
+    return out[fitted]
+
+
+def leave_one_out(samples: DataFrame) -> DataFrame:
+    """(stream_id, variable, date, yhat, se): each sample day estimated without its own sample."""
+    ship_package(samples.sparkSession)
+    slabs = samples.select(*KEY, F.floor("t").alias("slab")).distinct()
+    work = slabs.join(samples.select(*KEY, "date", "t", "lnq", "y", "uncen"), KEY)
+    return work.groupBy(*KEY, "slab").applyInPandas(
+        _fit_without_own_sample, "stream_id string, variable string, date date, yhat double, se double")
 
 
 DAILY_SCHEMA = ("stream_id string, variable string, date date, q double, yhat double, se double, conc double, "
@@ -256,4 +296,4 @@ def _mills_col(z):
     return F.when(cdf > 1e-12, pdf / cdf).otherwise(-z)
 
 
-__all__ = ["prepare_series", "fit_surface", "daily_estimates", "kalman_daily", "censored_nodes", "mills"]
+__all__ = ["prepare_series", "fit_surface", "daily_estimates", "kalman_daily", "leave_one_out", "mills"]

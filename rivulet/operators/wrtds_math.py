@@ -92,7 +92,7 @@ def growth_steps(f: np.ndarray, usable: np.ndarray, uncen: np.ndarray, min_obs:
 
 def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y: np.ndarray,
               uncen: np.ndarray, w_years: float, w_logq: float, w_season: float, min_obs: int,
-              min_uncen: int, growth: float, edge_adjust: bool = True):
+              min_uncen: int, growth: float, edge_adjust: bool = True, left_out: np.ndarray | None = None):
     """Locally weighted regression of y on time, ln Q and season at each node (tn, qn).
 
     Per node: the time and ln Q half-windows grow by ``growth`` until min_obs samples and
@@ -101,6 +101,7 @@ def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y:
     With ``edge_adjust`` the time half-window of a node closer than w_years to either end of the
     sample record starts at 2 * w_years minus that distance, so estimates near the ends lean less
     on one side of the record.
+    ``left_out`` names, per node, the index of one sample that its fit must not use.
     Returns (yhat, se, censored, fitted) arrays over the nodes.
     """
     tc, qc = float(np.mean(tn)), float(np.mean(qn))
@@ -113,12 +114,16 @@ def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y:
     frac = np.abs(dt) - np.floor(np.abs(dt))
     ds = np.minimum(frac, 1.0 - frac)
     usable = ds < w_season
+    if left_out is not None:
+        usable[np.arange(len(tn)), left_out] = False
     f = np.maximum(np.abs(dt) / wy[:, None], np.abs(dq) / w_logq)
     k = growth_steps(f, usable, uncen, min_obs, min_uncen, growth)
     fitted = k >= 0
     scale = np.power(growth, np.maximum(k, 0)).astype(float)[:, None]
     w = tricube(dt / (wy[:, None] * scale)) * tricube(dq / (w_logq * scale)) * tricube(ds / w_season)
     w[~fitted] = 0.0
+    if left_out is not None:
+        w[np.arange(len(tn)), left_out] = 0.0
     # only samples inside some node's window enter the solves
     keep = (w > 0).any(axis=0)
     w, ts, qs, y, uncen = w[:, keep], ts[keep], qs[keep], y[keep], uncen[keep]

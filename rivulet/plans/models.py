@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import dec_year, period_rule, period_year
+from rivulet.functions import units as U
 from rivulet.functions.numbers import safe_divide
 from rivulet.operators import wrtds as W
 from rivulet.plans import harmonize as hz
@@ -16,6 +17,8 @@ from rivulet.plans.model_inputs import build_inputs
 
 KEY = W.KEY
 KG_DAY_TO_MKG_YEAR = 365.25 / 1e6
+# share of a period's days that need an estimate for the period to count in annual results
+COMPLETE_SHARE = 0.9
 
 
 @dataclass
@@ -27,35 +30,68 @@ class Fit:
     daily: DataFrame
 
 
-def fit(spark: SparkSession, folder: str) -> Fit:
+def prepared_series(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Model samples and days of every eligible series."""
     inputs = build_inputs(spark, folder)
-    samples, days = W.prepare_series(inputs.chemistry, inputs.discharge)
-    counts = samples.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.count_if("uncen").alias("nu"))
-    fit_keys = counts.where((F.col("n") >= W.MIN_OBS) & (F.col("nu") >= W.MIN_UNCEN)).select(*KEY)
+    return W.prepare_series(inputs.chemistry, inputs.discharge)
+
+
+def sample_outcomes(samples: DataFrame) -> DataFrame:
+    """Per series its sample counts and 'ok', or why it can't be fitted ('few_obs', 'few_uncensored')."""
+    c = samples.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_samples"), F.count_if("uncen").alias("n_uncensored"))
+    return c.withColumn("outcome", F.when(F.col("n_samples") < W.MIN_OBS, "few_obs")
+                        .when(F.col("n_uncensored") < W.MIN_UNCEN, "few_uncensored").otherwise("ok"))
+
+
+def fit_series(spark: SparkSession, folder: str, samples: DataFrame, days: DataFrame, keep_going: bool = False) -> Fit:
+    """Fit the series with enough samples.  With ``keep_going`` those whose fit fails are left out."""
+    fit_keys = sample_outcomes(samples).where(F.col("outcome") == "ok").select(*KEY)
     samples = samples.join(fit_keys, KEY, "left_semi").checkpoint()
     days = days.join(samples.select(*KEY).distinct(), KEY, "left_semi").checkpoint()
-    surface, meta = W.fit_surface(samples, days)
+    surface, meta = W.fit_surface(samples, days, keep_going=keep_going)
     surface = surface.checkpoint()
+    if keep_going:
+        failed = surface.where(F.col("i") == W.FAILED_NODE).select(*KEY).distinct()
+        surface, samples, days, meta = [t.join(failed, KEY, "left_anti") for t in (surface, samples, days, meta)]
     daily = blank_estimates(spark, folder, W.daily_estimates(surface, meta, days)).checkpoint()
     return Fit(samples, days, surface, meta, daily)
 
 
+def fit(spark: SparkSession, folder: str) -> Fit:
+    return fit_series(spark, folder, *prepared_series(spark, folder))
+
+
+def with_stream(df: DataFrame) -> DataFrame:
+    """Site group and stream name, split from the stream identifier."""
+    return df.withColumns({"lter": F.substring_index("stream_id", "__", 1),
+                           "stream_name": F.expr("substr(stream_id, instr(stream_id, '__') + 2)")})
+
+
 ESTIMATE_COLUMNS = ["yhat", "se", "conc", "flux", "fn_conc", "fn_flux"]
 
 
 def blank_estimates(spark: SparkSession, folder: str, daily: DataFrame) -> DataFrame:
-    """Daily estimates set to NULL inside the stream's blank windows of the crop sheet.
+    """Daily estimates set to NULL inside the stream's blank windows of the crop sheet, marked ``blanked``.
 
-    A window applies to one variable or, with no variable, to all; both ends must be dates.
+    A window applies to one variable or, with no variable, to all; both ends must be dates.  PO4 and
+    SRP in the sheet both mean the modelled phosphorus series.
     The sheet is folded to one broadcast row per stream, so no daily row fans out.
     """
     lim = hz.limits_per_stream(spark, folder)
     lim = lim.select(F.concat("l_lter", F.lit("__"), "l_stream").alias("b_sid"), "rules")
     d = daily.join(lim, daily["stream_id"] == lim["b_sid"], "left")
     hit = F.exists(F.coalesce(F.col("rules"), F.array()), lambda r: (
-        (r["variable"].isNull() | (r["variable"] == F.col("variable")))
+        (r["variable"].isNull() | (U.output_variable(r["variable"]) == F.col("variable")))
         & r["b0"].isNotNull() & r["b1"].isNotNull() & (F.col("date") >= r["b0"]) & (F.col("date") <= r["b1"])))
-    return d.select(*KEY, "date", "q", *[F.when(~hit, F.col(c)).alias(c) for c in ESTIMATE_COLUMNS])
+    return d.select(*KEY, "date", "q", *[F.when(~hit, F.col(c)).alias(c) for c in ESTIMATE_COLUMNS], hit.alias("blanked"))
+
+
+def blank_period_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily estimates of every fitted series, NULL and marked inside the blank windows of the crop sheet."""
+    return with_stream(fit(spark, folder).daily).select(
+        "lter", "stream_name", "variable", "date", F.col("q").alias("q_cms"), F.col("conc").alias("conc_mgl"),
+        F.col("flux").alias("flux_kg_day"), F.col("fn_conc").alias("fn_conc_mgl"), F.col("fn_flux").alias("fn_flux_kg_day"),
+        "blanked")
 
 
 def regression_surface(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,27 +129,26 @@ def kalman_daily(spark: SparkSession, folder: str) -> DataFrame:
 def fit_regression_models(spark: SparkSession, folder: str) -> DataFrame:
     """All daily model results per fitted series: base, flow-normalized and residual-carrying."""
     f = fit(spark, folder)
-    return f.daily.join(kalman(f).drop("q"), KEY + ["date"])
+    return _with_kalman(f)
 
 
 def fit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """One diary row per series: 'ok', or why it was not fitted ('few_obs', 'few_uncensored')."""
-    inputs = build_inputs(spark, folder)
-    samples, _ = W.prepare_series(inputs.chemistry, inputs.discharge)
-    c = samples.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_samples"), F.count_if("uncen").alias("n_uncensored"))
-    outcome = (F.when(F.col("n_samples") < W.MIN_OBS, "few_obs").when(F.col("n_uncensored") < W.MIN_UNCEN, "few_uncensored")
-               .otherwise("ok"))
-    return c.withColumn("outcome", outcome)
+    return sample_outcomes(prepared_series(spark, folder)[0])
 
 
 def _sample_predictions(f: Fit) -> DataFrame:
-    """Samples with the base estimate and a leave-one-out residual-carrying estimate."""
-    d = f.daily.select(*KEY, "date", "yhat", "se", "conc")
+    """Samples with base and residual-carrying estimates that were made without the sample itself.
+
+    Samples on blanked days are left out.
+    """
+    d = W.leave_one_out(f.samples).join(f.daily.where("yhat IS NOT NULL").select(*KEY, "date"), KEY + ["date"], "left_semi")
+    d = d.withColumn("conc", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
     s = f.samples.groupBy(*KEY, "date").agg(F.avg("y").alias("y"), F.min(F.col("uncen").cast("int")).alias("unc"),
                                               F.first("q").alias("q"), F.first("lnq").alias("lnq"),
                                               F.avg("conc").alias("obs"))
-    s = s.join(d.where(F.col("yhat").isNotNull()), KEY + ["date"])
-    s = s.withColumns({"z": (F.col("y") - F.col("yhat")) / F.col("se"), "dn": F.unix_date("date")})
+    s = s.join(d, KEY + ["date"])
+    s = s.withColumns({"z": safe_divide(F.col("y") - F.col("yhat"), "se"), "dn": F.unix_date("date")})
     w = Window.partitionBy(*KEY).orderBy("date")
     s = s.withColumns({"za": F.lag("z").over(w), "a": F.lag("dn").over(w), "zb": F.lead("z").over(w), "b": F.lead("dn").over(w)})
     r = F.lit(W.RHO)
@@ -165,10 +200,11 @@ def flux_bias(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_kalman(f: Fit) -> DataFrame:
-    return f.daily.join(kalman(f).drop("q"), KEY + ["date"])
+    return f.daily.drop("blanked").join(kalman(f).drop("q"), KEY + ["date"])
 
 
-def annual(f: Fit) -> DataFrame:
+def annual(f: Fit, complete_share: float = COMPLETE_SHARE) -> DataFrame:
+    """Means per period of analysis with estimates on at least ``complete_share`` of its days (0: any)."""
     d = _with_kalman(f).withColumn("lter", F.substring_index("stream_id", "__", 1))
     start, length = period_rule(F.col("lter"))
     in_p, pa_year = period_year(F.col("date"), start, length)
@@ -178,8 +214,7 @@ def annual(f: Fit) -> DataFrame:
         F.avg("conc").alias("conc_mgl"), F.avg("fn_conc").alias("fn_conc_mgl"), F.avg("conc_kalman").alias("kalman_conc_mgl"),
         (F.avg("flux") * KG_DAY_TO_MKG_YEAR).alias("flux_10_6kg_yr"), (F.avg("fn_flux") * KG_DAY_TO_MKG_YEAR).alias("fn_flux_10_6kg_yr"),
         (F.avg("flux_kalman") * KG_DAY_TO_MKG_YEAR).alias("kalman_flux_10_6kg_yr"))
-    # complete periods only: at least 90 % of the period's days
-    return g.where(F.col("n_days") >= F.col("_len") * 30.4 * 0.9).drop("_len")
+    return g.where(F.col("n_days") >= F.col("_len") * 30.4 * complete_share).drop("_len")
 
 
 def annual_results(spark: SparkSession, folder: str) -> DataFrame:

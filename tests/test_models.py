@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.dates import water_year
 from rivulet.operators import wrtds as W
+from rivulet.operators.wrtds_math import local_fit
 from rivulet.plans import bootstrap as B
 from rivulet.plans import reports as R
 
@@ -76,7 +77,7 @@ def test_pair_nodes_fit_like_the_full_surface(series):
     full, _ = W.fit_surface(samples, days, min_obs=B.PAIR_MIN_OBS, min_uncen=B.PAIR_MIN_UNCEN)
     j = part.join(full.alias("s"), W.KEY + ["i", "j"])
     assert j.count() == part.count() > 0
-    # censored nodes come from an EM that stops at steps below 1e-8; others are closed-form
+    # censored nodes are solved step by step; others are closed-form
     err = F.abs(F.col("p.yhat") - F.col("s.yhat"))
     assert j.where(F.col("s.censored") & (err > 1e-7)).count() == 0
     assert j.where(~F.col("s.censored") & (err > 1e-9)).count() == 0
@@ -91,7 +92,7 @@ def test_block_bootstrap_replicates(series):
     inside = F.datediff("date", "block_start").between(0, 199)
     assert reps.where(~inside).count() == 0
     d0, d1 = samples.agg(F.min("date"), F.max("date")).first()
-    assert reps.where((F.col("block_start") < F.lit(d0)) | (F.date_add("block_start", 199) > F.lit(d1))).count() == 0
+    assert reps.where((F.date_add("block_start", 199) < F.lit(d0)) | (F.col("block_start") > F.lit(d1))).count() == 0
     again = B.draw_blocks(samples, n_boot=7, block_days=200, seed=3)
     assert reps.exceptAll(again).count() == 0 and again.exceptAll(reps).count() == 0
 
@@ -170,3 +171,34 @@ def test_replicate_batches_fit_like_single_replicates(series):
     cols = [*W.KEY, "rep", "i", "j", "yhat", "se", "censored"]
     assert one.count() == many.count() > 0
     assert one.select(*cols).exceptAll(many.select(*cols)).count() == 0
+
+
+def test_estimates_without_the_own_sample(series):
+    samples = series[0]
+    cv = W.leave_one_out(samples).toPandas().sort_values("date").reset_index(drop=True)
+    assert len(cv) == samples.count()
+    rows = samples.toPandas().sort_values("date").reset_index(drop=True)
+    k = 40
+    rest = rows.drop(index=k)
+    alone, *_ = local_fit(rows["t"].to_numpy()[[k]], rows["lnq"].to_numpy()[[k]], rest["t"].to_numpy(), rest["lnq"].to_numpy(),
+                          rest["y"].to_numpy(), rest["uncen"].to_numpy(bool), W.W_YEARS, W.W_LOGQ, W.W_SEASON, W.MIN_OBS,
+                          W.MIN_UNCEN, W.GROWTH)
+    assert math.isclose(cv["yhat"][k], alone[0], abs_tol=1e-6)
+
+
+def test_short_records_and_one_year_records_keep_their_pair_row(spark, series):
+    samples, days, _, meta, _ = series
+    few = samples.orderBy("date").where("uncen").limit(46).cache()
+    point, _, _ = B.pair_trend_table(few, days, meta)
+    assert [r["x_conc"] is not None for r in point.collect()] == [True]
+    values = spark.createDataFrame([("a", "P", 2000, 1.0, 1.0)], "stream_id string, variable string, wyear int, fn_conc double, fn_flux double")
+    years = spark.createDataFrame([("a", "P", 2000, 2005), ("b", "P", 2001, 2002)], "stream_id string, variable string, year1 int, year2 int")
+    assert {(r["stream_id"], r["x_conc"]) for r in B.pair_changes(values, years).collect()} == {("a", None), ("b", None)}
+
+
+def test_a_failing_slab_is_marked(series):
+    samples, days = series[0], series[1]
+    broken = samples.withColumn("y", F.lit(float("nan")))
+    marked, _ = W.fit_surface(broken, days, keep_going=True)
+    rows = marked.select("i", "yhat").collect()
+    assert all(r["i"] == W.FAILED_NODE for r in rows) and rows
