@@ -281,6 +281,33 @@ FROM harmonized GROUP BY ALL
 """
 
 
+def suppress_duplicate_analytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Master rows with values blanked where a rule names their analyte as reported twice.
+
+    A rule's site group and stream each match any row when NULL, so there are four kinds of rules;
+    each is one join on exactly the keys it sets.
+    """
+    rules = read_table(spark, folder, "null_rules").where(F.col("variable").isNotNull())
+    rows = harmonize_chemistry(spark, folder)
+    hits = []
+    for n, keys in enumerate(([], ["lter"], ["stream_name"], ["lter", "stream_name"])):
+        kind = [F.col(k).isNotNull() if k in keys else F.col(k).isNull() for k in ("lter", "stream_name")]
+        hit = f"_rule{n}"
+        chosen = rules.where(kind[0] & kind[1]).select("variable", *keys).distinct().withColumn(hit, F.lit(True))
+        rows = rows.join(broadcast_if_small(chosen), ["variable", *keys], "left")
+        hits.append(F.col(hit))
+    suppressed = F.coalesce(*hits, F.lit(False))
+    return rows.select("source_file", "lter", "stream_name", "date", "variable", "units",
+                       F.when(~suppressed, F.col("value")).alias("value"), suppressed.alias("suppressed"))
+
+
+SUPPRESS_DUPLICATE_ANALYTES_SQL = f"""WITH {sq.HARMONIZED_CTE},
+s AS (SELECT h.*, EXISTS (SELECT 1 FROM null_rules r WHERE r.variable = h.variable AND COALESCE(r.lter = h.lter, r.lter IS NULL)
+                          AND COALESCE(r.stream_name = h.stream_name, r.stream_name IS NULL)) AS suppressed FROM harmonized h)
+SELECT source_file, lter, stream_name, date, variable, units, CASE WHEN NOT suppressed THEN value END AS value, suppressed FROM s
+"""
+
+
 RATIO_VARIABLES = ("NO3", "NOx", "NH4", "P", "DSi")
 
 

@@ -8,7 +8,7 @@ import pytest
 from rivulet.session import build_session, checkpoint_dir
 
 TABLES = ["chem_obs", "flow_obs", "sites", "basins", "unit_rules", "solute_aliases", "site_aliases",
-          "file_formats", "year_limits", "fit_log"]
+          "file_formats", "year_limits", "fit_log", "null_rules"]
 
 
 def data_root() -> str:

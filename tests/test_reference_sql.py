@@ -50,6 +50,7 @@ HARMONIZED = [
     ("crop_years", hz.crop_years, hz.CROP_YEARS_SQL),
     ("blank_periods", hz.blank_periods, hz.BLANK_PERIODS_SQL),
     ("series_limits", hz.series_limits, hz.SERIES_LIMITS_SQL),
+    ("suppress_duplicate_analytes", hz.suppress_duplicate_analytes, hz.SUPPRESS_DUPLICATE_ANALYTES_SQL),
     ("monthly_chem_ratios", hz.monthly_chem_ratios, hz.MONTHLY_CHEM_RATIOS_SQL),
     ("export_wide_chemistry", hz.export_wide_chemistry, hz.EXPORT_WIDE_CHEMISTRY_SQL),
     ("daily_collapse_stream", hz.daily_collapse, hz.DAILY_COLLAPSE_STREAM_SQL),
