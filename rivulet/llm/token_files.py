@@ -128,7 +128,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     lists = pa.LargeListArray.from_arrays(pa.array(part - part[0]), pa.array(ids[part[0]:part[-1]].astype(np.int32)))
                     yield pa.record_batch({"doc_id": pa.array(names[low:low + READ_ROWS]), "start": pa.array(part[:-1] + row["start"]), "ids": lists.cast(pa.list_(pa.int32()))})
 
-    return map_arrow(manifest.repartition("file"), read, "doc_id long, start long, ids array<int>")
+    # a number of partitions keeps adaptive execution from reading all files in one task, as their list is tiny
+    return map_arrow(manifest.repartition(max(manifest.count(), 1)), read, "doc_id long, start long, ids array<int>")
 
 
 def token_file_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
