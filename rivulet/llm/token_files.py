@@ -33,6 +33,8 @@ from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table
 
 READ_ROWS = 5_000
+# what a worker holds: text encoded at once, and words whose ids it keeps
+CHUNK_BYTES, KEPT_WORDS = 1 << 19, 400_000
 
 
 def _encode(texts: pa.Array, tokenizer, memory: WordMemory, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +61,7 @@ def _encoder(tokenizer_json: str) -> tuple:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(tokenizer_json), WordMemory(800_000)
+    return Tokenizer.from_str(tokenizer_json), WordMemory(KEPT_WORDS)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 1) -> DataFrame:
@@ -80,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         names, sizes, stream = [], [np.zeros(1, np.int64)], None
         for batch in batches:
-            for low, chunk in text_chunks(batch.column(1)):
+            for low, chunk in text_chunks(batch.column(1), CHUNK_BYTES):
                 if stream is None:
                     store.create_dir(root, recursive=True)
                     stream = store.open_output_stream(f"{root}/{name}.ids")
