@@ -3,7 +3,7 @@ outliers, dates and profiling.  Each reads ``chem_obs`` and the rule sheets from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import with_sample_date
@@ -296,21 +296,47 @@ FROM chem_obs WHERE lter IS NULL GROUP BY source_file
 """
 
 
-def profile_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary statistics of raw values per analyte name and unit.
+def value_quantiles(counts: DataFrame, keys: list[str], shares: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``v`` per ``keys`` from rows (keys, v, count), linear between order statistics.
 
-    Quartiles are exact (linear interpolation between order statistics); Spark's percentile
-    aggregate keeps a value->count map per group, whose size is bounded by the distinct readings
-    of one analyte and unit, not by the row count.
+    A value's rank comes from running counts over coarse bins of its magnitude and then inside its bin, so
+    no task holds all values of a group.
     """
-    rows = chem(spark, folder).withColumn("v", amount_value("amount"))
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = rows.groupBy("solute", "units").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("v").isNull()).alias("n_null"),
-        F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"), F.avg("v").alias("mean"))
-    return out.select("solute", "units", "n_rows", "n_null", "min",
-                      F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"),
-                      "max", "mean")
+    size = F.floor((F.log2(F.abs("v")) + 1100) * 64)
+    bins = counts.where("v IS NOT NULL").withColumn("bin", F.when(F.col("v") == 0, 0).otherwise(F.signum("v") * size).cast("long"))
+    totals = bins.groupBy(*keys, "bin").agg(F.sum("count").alias("in_bin"))
+    whole = Window.partitionBy(*keys)
+    totals = totals.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("bin").alias("_bin"), F.sum("in_bin").over(whole).alias("n"),
+                           (F.sum("in_bin").over(whole.orderBy("bin")) - F.col("in_bin")).alias("before"))
+    same = F.col("bin") == F.col("_bin")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    upto = F.col("before") + F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy("v"))
+    ranked = bins.join(totals, same).withColumn("upto", upto)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((place < F.col("upto")) & (place >= F.col("upto") - F.col("count")), F.col("v")))
+
+    def quantile(share: float) -> Column:
+        place = (F.col("n") - 1) * share
+        low = at(F.floor(place))
+        return low + (at(F.ceil(place)) - low) * F.max(place - F.floor(place))
+
+    return ranked.groupBy(*keys).agg(*[quantile(share).alias(name) for name, share in shares.items()])
+
+
+def profile_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of raw values per analyte name and unit, with exact quartiles."""
+    keys = ["solute", "units"]
+    counts = chem(spark, folder).groupBy(*keys, amount_value("amount").alias("v")).count()
+    present = F.when(F.col("v").isNotNull(), F.col("count"))
+    out = counts.groupBy(*keys).agg(
+        F.sum("count").alias("n_rows"), F.sum(F.when(F.col("v").isNull(), F.col("count")).otherwise(0)).alias("n_null"),
+        F.min("v").alias("min"), F.max("v").alias("max"), (F.sum(F.col("v") * F.col("count")) / F.sum(present)).alias("mean"))
+    quartiles = value_quantiles(counts, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quartiles = quartiles.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return out.join(quartiles, same, "left").select(*keys, "n_rows", "n_null", "min", "q1", "median", "q3", "max", "mean")
 
 
 PROFILE_VALUES_SQL = f"""
