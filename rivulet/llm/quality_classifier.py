@@ -22,6 +22,8 @@ from rivulet.sources.tables import read_table
 WORD_BITS = 18
 METADATA_BITS = 12
 SHAPES = 8
+# text that a worker turns into features at once
+CHUNK_BYTES = 1 << 19
 
 
 class Features(NamedTuple):
@@ -158,7 +160,7 @@ def _gathered(rows: DataFrame, metadata: list[str]) -> tuple[Features, Features,
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordMemory()
         for batch in batches:
-            for low, chunk in text_chunks(batch.column(1)):
+            for low, chunk in text_chunks(batch.column(1), CHUNK_BYTES):
                 x = text_features(chunk, memory)
                 z = metadata_features({name: batch.column(3 + j)[low:low + len(chunk)] for j, name in enumerate(metadata)})
                 yield pa.record_batch({"doc_id": batch.column(0)[low:low + len(chunk)], "good": batch.column(2)[low:low + len(chunk)],
@@ -219,7 +221,7 @@ def score_documents(docs: DataFrame, model: QualityModel | None, metadata: list[
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, judge = WordMemory(), shared.value
         for batch in batches:
-            for low, chunk in text_chunks(batch.column(0)):
+            for low, chunk in text_chunks(batch.column(0), CHUNK_BYTES):
                 own, score = batch.slice(low, len(chunk)), np.ones(len(chunk))
                 if judge:
                     meta = metadata_features({name: own.column(1 + j) for j, name in enumerate(metadata)})
