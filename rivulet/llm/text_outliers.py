@@ -18,6 +18,8 @@ from rivulet.sources.tables import read_table
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
+# name of the group of all documents
+EVERYTHING = "{}"
 
 # transformed statistics, each with the smallest standard deviation that a group may have in it
 FEATURES = {
@@ -134,17 +136,25 @@ def judge_texts(docs: DataFrame, probability: float = 0.99999, least_rows: int =
     is a language or source of its own. Returns the counts of ``text_statistics``, ``base_failed``
     (under 20 words, or over 30 % of the words in repeated windows), ``distance`` (null if
     base_failed) and ``kept``. A document that passes the base rules is kept unless its distance is
-    beyond the ``probability`` quantile. Sources with fewer than ``least_rows`` passing documents of
-    a language are judged together; if these are too few as well, all are kept.
+    beyond the ``probability`` quantile. Its kind is its source within its language; sources with
+    fewer than ``least_rows`` passing documents are judged by the estimate of their whole language,
+    and languages with fewer by that of all documents.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     stats = text_statistics(docs.select("doc_id", "text", "lang", "source"))
     stats = written(stats.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")), "statistics")
-    passed = stats.where("NOT base_failed").select("doc_id", F.to_json(F.struct("lang", "source")).alias("own"), F.to_json(F.struct("lang")).alias("pool"), *[F.expr(value).alias(name) for name, (value, _) in FEATURES.items()])
-    sizes = written(passed.groupBy("own", "pool").count().withColumn("group", F.when(F.col("count") >= least_rows, F.col("own")).otherwise(F.col("pool")))
-                    .withColumn("rows", F.sum("count").over(Window.partitionBy("group"))), "groups")
-    rows = written(passed.join(sizes.select("own", "group", "rows"), "own").where(F.col("rows") >= least_rows).drop("own", "pool", "rows"), "features")
-    judged = robust_distances(rows, {name: least for name, (_, least) in FEATURES.items()}).select("doc_id", "distance")
+    key = lambda *names: F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+    passed = stats.where("NOT base_failed").select("doc_id", key("lang", "source").alias("own"), key("lang").alias("pool"), *[F.expr(value).alias(name) for name, (value, _) in FEATURES.items()])
+    language = Window.partitionBy("pool")
+    sizes = passed.groupBy("own", "pool").count().withColumn("pool_count", F.sum("count").over(language))
+    judge = F.when(F.col("count") >= least_rows, F.col("own")).when(F.col("pool_count") >= least_rows, F.col("pool")).otherwise(EVERYTHING)
+    sizes = sizes.withColumn("judge", judge).withColumn("pooled", F.max(F.col("judge") == F.col("pool")).over(language))
+    sizes = written(sizes.select("own", "judge", "pooled"), "groups")
+    # a row counts in its own group and in every wider one that judges some rows
+    wider = [F.when(F.col("pooled"), F.col("pool"))] + [F.lit(EVERYTHING)] * (not sizes.where(F.col("judge") == EVERYTHING).isEmpty())
+    groups = F.array_distinct(F.array_compact(F.array(F.when(F.col("judge") == F.col("own"), F.col("own")), *wider)))
+    rows = written(passed.join(sizes, "own").withColumn("group", F.explode(groups)).withColumn("judges", F.col("group") == F.col("judge")).drop("own", "pool", "judge", "pooled"), "features")
+    judged = robust_distances(rows, {name: least for name, (_, least) in FEATURES.items()}).where("judges").select("doc_id", "distance")
     kept = F.expr("NOT base_failed") & F.coalesce(F.col("distance") <= chi_square(probability, len(FEATURES)), F.lit(True))
     return stats.join(judged, "doc_id", "left").select("doc_id", *counts, "base_failed", kept.alias("kept"), "distance")
 

@@ -55,6 +55,21 @@ def test_verdicts(spark):
     assert judge_texts(docs.limit(0)).collect() == []
 
 
+def test_small_sources_and_languages_are_judged(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(n))
+    noise = lambda: " ".join(w + "%%$$" for w in prose(80).split())
+    rows = [(i, prose(100), "en", None) for i in range(200)] + [(200 + i, prose(100), "en", f"small {i % 3}") for i in range(30)]
+    rows += [(300 + i, prose(100), None if i % 2 else "es", "s") for i in range(20)]
+    rows += [(1000, noise(), "en", "small 1"), (1001, noise(), "es", "s"), (1002, noise(), None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = judge_texts(docs).collect()
+    assert len(out) == len(rows) and all(r["distance"] is not None for r in out)
+    assert {r["doc_id"] for r in out if not r["kept"]} == {1000, 1001, 1002}
+    few = judge_texts(docs.where("lang = 'es'")).collect()
+    assert {r["doc_id"] for r in few if not r["kept"]} == {1001} and all(r["distance"] is not None for r in few)
+
+
 def shared_out(sizes, most=3.0):
     names = sorted((s for s in sizes if s is not None)) + [s for s in sizes if s is None]
     weight, target = {s: i % 3 + 1 for i, s in enumerate(names)}, {}
