@@ -21,8 +21,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return classify_quality(docs, read_table(spark, folder, "labels"), carry=docs.columns).where("kept").select(docs.columns)
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give every document without an id one of its own, from 2 ** 62 on, so that it can be named."""
+    nameless = docs.where("doc_id IS NULL").withColumn("doc_id", F.lit(1 << 62) + F.monotonically_increasing_id())
+    return docs.where("doc_id IS NOT NULL").unionByName(written(nameless, "nameless"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates; those without an id get one."""
+    docs = with_ids(docs)
     first = linked_documents(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "leftsemi").select(docs.columns)
 

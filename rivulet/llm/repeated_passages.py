@@ -76,13 +76,14 @@ def _without(texts: pa.Array, removed: list[np.ndarray | None], size: int) -> It
 def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     """Remove every word inside a window of ``size`` words that also starts in an earlier document.
 
-    ``docs`` has ``doc_id`` (unique, not null) and ``text``; other columns are ignored. Windows are
+    ``docs`` has ``doc_id`` (unique, or null) and ``text``; other columns are ignored. Windows are
     judged on the texts as given, not on what is left of them; repeats within one document stay.
     Returns per document ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words joined
-    by one space. Null and blank texts have no words and give an empty text.
+    by one space. Null and blank texts have no words and give an empty text. Documents without an id
+    have no place in the order: they are neither earlier nor later than others and lose no words.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
+    nameless, texts = (docs.where(f"doc_id IS {state}").select("doc_id", "text") for state in ("NULL", "NOT NULL"))
     # of equal texts only the earliest needs a look: all windows of the others start there as well
     marks = written(texts.select("doc_id", F.xxhash64("text").alias("high"), F.xxhash64("text", F.lit("low")).alias("low"), F.octet_length("text").alias("bytes")), "marks")
     earliest = marks.where(f"bytes > {2 * size - 2}").groupBy("high", "low", "bytes").agg(F.min("doc_id").alias("doc_id"))
@@ -125,6 +126,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
             batch = _chosen(batch, touched, inside=False)
             yield result(batch.column(0), batch.column(1), [None] * len(batch))
 
+    def unplaced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield result(batch.column(0), batch.column(1), [None] * len(batch))
+
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _chosen(batch, touched)
@@ -141,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
 
     schema = "doc_id long, n_words long, n_removed long, text string"
     partly = map_arrow(texts, select, "doc_id long, text string").join(changed, "doc_id", "left")
-    return map_arrow(texts, whole, schema).unionByName(map_arrow(partly, cut, schema))
+    return map_arrow(texts, whole, schema).unionByName(map_arrow(partly, cut, schema)).unionByName(map_arrow(nameless, unplaced, schema))
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,13 +157,16 @@ def _overlaps(docs: DataFrame, pairs: DataFrame, size: int, levels) -> DataFrame
 def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    ``docs`` has ``doc_id`` (unique, not null) and ``text``; other columns are ignored. A set holds
+    ``docs`` has ``doc_id`` (unique, or null) and ``text``; other columns are ignored. A set holds
     the different runs of ``size`` lower-cased words of the whole text; shorter texts have their
     whole word sequence as one shingle, and texts without words (or null) have an empty set and
     stay alone. Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     document reachable over links. No link between different sets is left out of the groups.
+    Documents without an id can't be named in a link: they join no group, and their
+    ``component_id`` is null.
     """
     spark = docs.sparkSession
+    nameless, docs = docs.where("doc_id IS NULL"), docs.where("doc_id IS NOT NULL")
     share = spark.sparkContext.broadcast
     levels = share(_frequency_levels(docs, size))
     signed = written(_signatures(docs, size, percent, levels), "signatures")
@@ -207,8 +210,9 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("high", "low", F.coalesce("component", "doc_id").alias("component_id"))
+    alone = _signatures(nameless, size, percent, levels).select("doc_id", F.col("n").alias("n_shingles"), F.lit(None).cast("long").alias("component_id"))
     return (signed.select("doc_id", "n", "high", "low").join(named, ["high", "low"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")).unionByName(alone))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,5 +35,13 @@ def test_equals_brute_force(spark, seed):
     assert {tuple(r) for r in remove_repeated_passages(docs).collect()} == brute_force(rows, 13)
 
 
+def test_documents_without_an_id(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(5, "a " + passage), (7, passage + " b"), (None, passage), (None, None), (9, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    out = sorted(map(tuple, remove_repeated_passages(docs).collect()), key=str)
+    assert out == sorted([(5, 21, 0, "a " + passage), (7, 21, 20, "b"), (9, 20, 20, ""), (None, 20, 0, passage), (None, 0, 0, "")], key=str)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from rivulet.llm.components import connected_components
 from rivulet.llm.shingle_join import linked_documents
 
@@ -58,6 +59,17 @@ def test_groups_equal_brute_force(spark, seed):
     assert {tuple(r) for r in linked_documents(docs).collect()} == brute_force(rows)
 
 
+def test_documents_without_an_id(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(4)]
+    rows = [(10 * k + i, text + " end" * k) for k in range(2) for i, text in enumerate(texts[:3])]
+    rows += [(None, texts[0]), (None, texts[3]), (None, texts[3] + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    out = sorted(map(tuple, linked_documents(docs).collect()), key=str)
+    assert out == sorted([(10 * k + i, 56 + k, i) for k in range(2) for i in range(3)] + [(None, 56, None), (None, 56, None), (None, 57, None)], key=str)
+    kept = keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r["text"].removesuffix(" end") for r in kept) == texts and {0, 1, 2} < {r["doc_id"] for r in kept}
+
+
 def test_empty_table(spark):
     assert linked_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
