@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.frames import map_arrow
+from rivulet.llm.frames import map_arrow, written
 from rivulet.llm.words import WordMemory, distinct_words, mix, split_words, text_chunks
 from rivulet.sources.tables import read_table
 
@@ -70,16 +70,25 @@ def _letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return sizes, script, cells, owner
 
 
-def learn_languages(labelled: DataFrame, most_rows: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
+def learn_languages(labelled: DataFrame, most_rows: int = 20_000, least_rows: int = 100, smoothing: float = 0.5) -> LanguageModel:
     """Learn trigram probabilities and scripts per language from columns ``doc_id``, ``text``, ``lang``.
 
     Rows without text or language are left out. If there are more than ``most_rows``, about that
-    many are taken, chosen by a hash of the id.
+    many are taken: languages with few rows keep all of them, the others share the rest evenly, and
+    each has about ``least_rows`` at least. Rows are chosen by a hash of the id.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    rows = labelled.select("lang").count()
-    if rows > most_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (most_rows << 20) // rows)
+    sizes = written(labelled.groupBy("lang").count(), "languages")
+    counts = sorted(r["count"] for r in sizes.collect())
+    if sum(counts) > most_rows:
+        rest, quota = most_rows, 0.0
+        for i, n in enumerate(counts):
+            quota = rest / (len(counts) - i)
+            if n > quota:
+                break
+            rest -= n
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+        labelled = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("count") < max(quota, least_rows) * (1 << 20)).select("doc_id", "text", "lang")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

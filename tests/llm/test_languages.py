@@ -37,6 +37,12 @@ def test_without_training_rows(spark):
     assert label_languages(empty, learn_languages(corpus(spark))).collect() == []
 
 
+def test_rare_languages_are_learned_from_many_rows(spark):
+    rows = [(i, "the water of the river", "en") for i in range(5000)] + [(6000 + i, f"word{i}", f"rare {i % 8}") for i in range(24)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_rows=200)
+    assert model.languages == ["en", *[f"rare {i}" for i in range(8)]]
+
+
 def test_paths_equal_full_search():
     rng = np.random.default_rng(4)
     first = np.array([0, 5, 5, 11, 12])
