@@ -204,24 +204,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page, as ``page_id``, ``url``, ``text`` and ``n_chars`` (code points).
 
     ``pages`` has ``page_id`` (unique, not null), ``url`` and ``html``; other columns are ignored.
-    The text is that of the page's articles, else of its main element, else of its body without the
-    lines shared with the neighbouring URL; blocks are joined by a line feed. A page that shares all
-    its lines is a copy and keeps them. Null and empty pages give an empty text, pages without a
+    The text is that of the page's articles, else of its main element, else of its body, the last two
+    without the lines shared with the neighbouring URL; blocks are joined by a line feed. A page that
+    shares all these lines is a copy and keeps them. Null and empty pages give an empty text, pages without a
     readable URL are judged by their markup alone.
     """
     parsed = written(map_arrow(pages.select("page_id", "url", "html"), _parse, "page_id long, url string, host string, path string, lines array<struct<text string, line long, place int>>"), "pages")
-    # every line outside article and main element takes part in the comparison
-    outside = parsed.where("host IS NOT NULL").select("page_id", "host", "path", F.expr("transform(filter(lines, l -> l.place < 1), l -> l.line)").alias("lines"))
+    # every line outside articles takes part in the comparison
+    outside = parsed.where("host IS NOT NULL").select("page_id", "host", "path", F.expr("transform(filter(lines, l -> l.place < 2), l -> l.line)").alias("lines"))
     order = ["host", "path", "page_id"]
     schema = "page_id long, shared array<long>, edge int, host string, path string, lines array<long>, alone boolean"
     inner = written(map_arrow(outside.repartitionByRange(*order).sortWithinPartitions(*order), _shared_lines, schema), "neighbours")
     edges = inner.where("edge IS NOT NULL").repartition(1).sortWithinPartitions(*order, "edge")
     pairs = inner.unionByName(map_arrow(edges, _shared_lines, schema)).where("size(shared) > 0")
     shared = pairs.groupBy("page_id").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared"))
-    text = F.expr("""array_join(transform(if(best > 0 OR size(own) = 0, filter(lines, l -> l.place = best), own), l -> l.text), '\n')""")
+    text = F.expr("""array_join(transform(if(best = 2 OR size(own) = 0, filter(lines, l -> l.place = best), own), l -> l.text), '\n')""")
     best = F.coalesce(F.array_max(F.expr("transform(lines, l -> l.place)")), F.lit(0))
     return (parsed.join(shared, "page_id", "left").withColumn("best", F.greatest(best, F.lit(0)))
-            .withColumn("own", F.expr("filter(lines, l -> l.place = 0 AND NOT coalesce(array_contains(shared, l.line), false))"))
+            .withColumn("own", F.expr("filter(lines, l -> l.place = best AND NOT coalesce(array_contains(shared, l.line), false))"))
             .select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))
 
 

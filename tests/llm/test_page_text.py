@@ -53,6 +53,13 @@ def test_pages_without_an_article_lose_lines_shared_with_their_neighbour(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_main_elements_lose_lines_shared_with_their_neighbour(spark):
+    rows = [(i, f"http://h.org/{i}", f"<body><p>Site<main><p>Sign in to read more<p>text {i}</main>") for i in range(6)]
+    rows += [(10 + i, f"http://copy.org/{i}", "<body><main><p>a<p>b</main>") for i in range(2)]
+    out = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {**{i: f"text {i}" for i in range(6)}, 10: "a\nb", 11: "a\nb"}
+
+
 def test_articles_of_the_page_table(spark):
     pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
     out = {r["page_id"]: r for r in extract_main_text(pages).collect()}
