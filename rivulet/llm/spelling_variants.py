@@ -21,8 +21,10 @@ BLOCK_CHARS, LARGE_SET = 1 << 20, 20_000
 
 def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3) -> DataFrame:
     """``word`` and ``n`` for all lower-cased runs of letters in whole texts that are long and frequent enough."""
-    words = F.explode(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(LETTERS), F.lit(0)))
-    return docs.select(words.alias("word")).where(F.length("word") >= least_letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
+    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run")).where(F.length("run") >= least_letters)
+    # letter case is changed once per different run
+    counted = runs.groupBy("run").agg(F.count("*").alias("n")).groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= least_count)
 
 
 def _sets(words: DataFrame) -> DataFrame:
