@@ -11,15 +11,20 @@ from the place before, which is never above 32. Equal texts have equal fingerpri
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from rivulet.llm.frames import map_arrow
 
 GRAM, WINDOW = 16, 32
 # windows handled at once, which bounds the memory for very long texts
 BLOCK = 1 << 20
+# rows whose fingerprints are returned at once
+ROWS = 1_000
 CHOSEN = np.dtype([("hash", "<u4"), ("gap", "u1")])
 _BASE = 0x9E3779B97F4A7C15
 
@@ -93,13 +98,29 @@ def likeness(a: str, b: str) -> float:
     return len(a & b) / len(a | b)
 
 
-@F.arrow_udf(StringType())
-def fingerprint(texts: pa.Array) -> pa.Array:
-    """Fingerprint of each text of a column, over its whole length; a null counts as an empty text."""
-    return pa.array((pack(*winnow(text.as_py() or "")) for text in texts), pa.string(), size=len(texts))
-
+def compare_texts(frame: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Replace text columns by their fingerprints, and tell how alike those of a row are.
 
-@F.arrow_udf(DoubleType())
-def fingerprint_likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Likeness of the fingerprints in two columns, 0 to 1; null if either is null."""
-    return pa.array((likeness(x, y) if x is not None and y is not None else None for x, y in zip(a.to_pylist(), b.to_pylist())), pa.float64(), size=len(a))
+    ``text`` becomes ``fingerprint``, each other column NAME becomes ``NAME_fingerprint``, and
+    ``near_NAME`` is its likeness to the first. A null text counts as empty; where another column is
+    null, both of its results are. All other columns stay. Whole texts are read, one at a time.
+    """
+    carried = [f for f in frame.schema.fields if f.name not in (text, *others)]
+    results = [("fingerprint", StringType())] + [x for name in others for x in ((f"{name}_fingerprint", StringType()), (f"near_{name}", DoubleType()))]
+    schema = StructType(carried + [StructField(name, kind) for name, kind in results])
+    types = [pa.string() if kind == StringType() else pa.float64() for _, kind in results]
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, ROWS):
+                part, rows = batch.slice(low, ROWS), []
+                for first, *rest in zip(*(part.column(i) for i in range(len(others) + 1))):
+                    row = [pack(*winnow(first.as_py() or ""))]
+                    for other in (x.as_py() for x in rest):
+                        mark = None if other is None else pack(*winnow(other))
+                        row += [mark, None if mark is None else likeness(row[0], mark)]
+                    rows.append(row)
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays(part.columns[len(others) + 1:] + columns, schema.names)
+
+    return map_arrow(frame.select(text, *others, *[f.name for f in carried]), compare, schema)

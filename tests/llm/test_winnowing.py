@@ -1,11 +1,9 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.llm import winnowing
-from rivulet.llm.winnowing import fingerprint, fingerprint_likeness, likeness, pack, unpack, winnow
-from rivulet.session import ship_package
+from rivulet.llm.winnowing import compare_texts, likeness, pack, unpack, winnow
 
 # made up for the tests, with odd letters, ties and short texts
 TEXTS = ["", "a", "a" * 300, "ab" * 90, "short text", "日本語テキスト" * 9, "👩‍👩‍👧 é ́x \x00" * 12, "The quick brown fox jumps over the lazy dog. " * 3]
@@ -42,13 +40,12 @@ def test_shared_passages_are_always_found():
         assert any(0 <= place <= 31 for _, place in found)
 
 
-def test_columns(spark):
-    ship_package(spark)
-    rows = spark.createDataFrame([(i, t, t[:len(t) * 3 // 4]) for i, t in enumerate(TEXTS)] + [(99, None, "")], "doc_id long, text string, part string")
-    marks = rows.select("doc_id", fingerprint("text").alias("a"), fingerprint("part").alias("b")).withColumn("near", fingerprint_likeness("a", "b"))
-    got = {r.doc_id: r for r in marks.collect()}
-    for i, text in enumerate(TEXTS):
-        assert (got[i].a, got[i].near) == (pack(*winnow(text)), likeness(pack(*winnow(text)), pack(*winnow(text[:len(text) * 3 // 4]))))
-    assert got[99].a == "" and got[99].near == 1
-    assert marks.select(fingerprint_likeness("a", F.lit(None).cast("string")).alias("n")).where("n IS NOT NULL").count() == 0
-    assert rows.limit(0).select(fingerprint("text")).collect() == []
+def test_columns_of_texts(spark):
+    rows = [(i, t, t[:len(t) * 3 // 4], None if i == 3 else t) for i, t in enumerate(TEXTS)] + [(99, None, "", "new")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, part string, same string")
+    got = {r.doc_id: r for r in compare_texts(frame, "text", ["part", "same"]).collect()}
+    mark = lambda text: pack(*winnow(text or ""))
+    for i, text, part, same in rows:
+        assert (got[i].fingerprint, got[i].part_fingerprint, got[i].near_part) == (mark(text), mark(part), likeness(mark(text), mark(part)))
+        assert got[i].near_same == {3: None, 99: 0}.get(i, 1)
+    assert compare_texts(frame.limit(0), "text", []).collect() == []
