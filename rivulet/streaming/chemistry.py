@@ -2,8 +2,8 @@
 
 Per micro-batch:
 1. drop rows already seen (exact repeats, in this batch or any earlier one) with an anti join
-   against the raw store, restricted to the files the batch touches;
-2. append the new distinct rows to the raw store under ``batch_id=<id>`` (idempotent);
+   against the history of the files the batch touches, the only part of it that is read;
+2. append the new distinct rows to the history;
 3. recompute the master for the touched source files only (every daily mean and outlier group
    lies inside one file) and replace those files' partitions of the master by dynamic overwrite;
 4. for the daily collapse, recompute the touched streams and log them under ``batch_id=<id>``;
@@ -23,46 +23,41 @@ from pyspark.sql import functions as F
 from rivulet.plans.harmonize import MASTER_KEY, collapse_daily, harmonize_rows
 from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table
-from rivulet.streaming.sources import exists, stream_table, write_batch_partition
+from rivulet.streaming.history import KeyedHistory
+from rivulet.streaming.sources import stream_table, write_batch_partition
 
 RAW_COLUMNS = ["source_file", "line_no", "lter", "site_name", "sample_date", "solute", "amount", "units", "loaded_at"]
 
 
 class ChemistryIngest:
-    """foreachBatch handler maintaining raw store, master and daily-collapse log under ``state``."""
+    """foreachBatch handler maintaining raw history, master and daily-collapse log under ``state``."""
 
     def __init__(self, spark: SparkSession, folder: str, state: str, collapse: bool = False):
         self.spark, self.folder, self.state, self.collapse = spark, folder, state.rstrip("/"), collapse
-        self.raw_path = f"{self.state}/raw"
         self.master_path = f"{self.state}/master"
         self.collapse_path = f"{self.state}/collapse"
-        self.raw_schema = read_table(spark, folder, "chem_obs").schema
-
-    def _raw_store(self, before_batch: int | None = None) -> DataFrame | None:
-        if not exists(self.spark, self.raw_path):
-            return None
-        raw = self.spark.read.schema(self.raw_schema.add("batch_id", "long")).parquet(self.raw_path)
-        return raw if before_batch is None else raw.where(F.col("batch_id") < before_batch)
+        first_batch = lambda rows: rows.groupBy(RAW_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
+        self.history = KeyedHistory(spark, f"{self.state}/raw", read_table(spark, folder, "chem_obs").select(RAW_COLUMNS).schema, "source_file", first_batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*RAW_COLUMNS).dropDuplicates()
-        files = new.select("source_file").distinct()
-        prior = self._raw_store(before_batch=batch_id)
-        if prior is not None:
-            seen = prior.join(files, "source_file", "left_semi").select(*RAW_COLUMNS)
-            cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(seen[c]) for c in RAW_COLUMNS])
-            new = new.join(seen, cond, "left_anti")
-        write_batch_partition(new, self.raw_path, batch_id)
-        store = self._raw_store()
+        buckets = self.history.buckets_of(new)
+        seen = self.history.read(buckets, batch_id - 1).join(new.select("source_file").distinct(), "source_file", "left_semi").select(*RAW_COLUMNS)
+        cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(seen[c]) for c in RAW_COLUMNS])
+        self.history.append(new.join(seen, cond, "left_anti"), batch_id)
+        store = self.history.read(buckets, batch_id)
         touched = store.where(F.col("batch_id") == batch_id).select("source_file").distinct()
-        rows = store.where(F.col("batch_id") <= batch_id).join(touched, "source_file", "left_semi").select(*RAW_COLUMNS)
-        master = harmonize_rows(self.spark, self.folder, rows)
+        master = harmonize_rows(self.spark, self.folder, store.join(touched, "source_file", "left_semi").select(*RAW_COLUMNS))
         (master.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("lter", "source_file").parquet(self.master_path))
         if self.collapse:
-            streams = master.select("lter", "stream_name").distinct()
-            current = read_master(self.spark, self.state).join(streams, ["lter", "stream_name"], "left_semi")
+            # a stream's rows may lie in other files of its site group
+            streams = master.select("lter", "stream_name").distinct().persist()
+            groups = [r.lter for r in streams.select("lter").distinct().collect()]
+            current = read_master(self.spark, self.state).where(F.col("lter").isin(groups)).join(streams, ["lter", "stream_name"], "left_semi")
             write_batch_partition(collapse_daily(current), self.collapse_path, batch_id)
+            streams.unpersist()
+        self.history.compact(batch_id)
 
 
 MASTER_SCHEMA = "stream_name STRING, date DATE, variable STRING, units STRING, value DOUBLE, lter STRING, source_file STRING"

@@ -2,15 +2,16 @@
 
 The per-(gauge, day) sums and counts are a Structured Streaming aggregation in update mode:
 Spark keeps them in its state store (checkpointed), so a late or re-reported row updates its
-day's totals however late it comes.  Each micro-batch writes the updated gauge days under
-``batch_id=<id>`` (idempotent); the master is read as the latest totals per gauge day, fanned out
-to the streams the site sheet names.
+day's totals however late it comes.  Each micro-batch adds the updated gauge days to a log that keeps
+only the latest of each day when it is merged; the master is read as the latest totals per gauge day,
+fanned out to the streams the site sheet names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.functions.dates import parse_flow_date
 from rivulet.functions.numbers import clean_flow
@@ -18,7 +19,8 @@ from rivulet.functions.units import to_cms
 from rivulet.plans.discharge import attach_streams
 from rivulet.session import scratch_path
 from rivulet.sources.tables import read_table
-from rivulet.streaming.sources import stream_table, write_batch_partition
+from rivulet.streaming.history import KeyedHistory
+from rivulet.streaming.sources import stream_table
 
 
 def run_discharge_ingest(spark: SparkSession, folder: str, state: str, max_files_per_trigger: int | None = None) -> None:
@@ -26,21 +28,32 @@ def run_discharge_ingest(spark: SparkSession, folder: str, state: str, max_files
     rows = rows.select("gage_file", parse_flow_date("obs_date").alias("date"),
                        to_cms(clean_flow("flow"), "flow_unit").alias("q")).where(F.col("date").isNotNull())
     totals = rows.groupBy("gage_file", "date").agg(F.sum("q").alias("q_sum"), F.count("q").alias("q_n"))
-    updates = f"{state.rstrip('/')}/gauge_days"
+    log = gauge_day_log(spark, state)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, updates, batch_id)
+        log.append(batch, batch_id)
+        log.compact(batch_id)
 
     q = (totals.writeStream.outputMode("update").foreachBatch(handler)
          .option("checkpointLocation", f"{state.rstrip('/')}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def latest_days(log: DataFrame) -> DataFrame:
+    """The last reported totals of each gauge day."""
+    latest = log.groupBy("gage_file", "date").agg(F.max_by(F.struct("q_sum", "q_n", "batch_id"), F.col("batch_id")).alias("t"))
+    return latest.select("gage_file", "date", "t.*")
+
+
+def gauge_day_log(spark: SparkSession, state: str) -> KeyedHistory:
+    """The log of updated gauge days below a state folder."""
+    schema = StructType.fromDDL("gage_file string, date date, q_sum double, q_n long")
+    return KeyedHistory(spark, f"{state.rstrip('/')}/gauge_days", schema, "gage_file", latest_days)
+
+
 def read_gauge_days(spark: SparkSession, state: str) -> DataFrame:
     """Latest totals per (gauge, day) across the update log."""
-    log = spark.read.parquet(f"{state.rstrip('/')}/gauge_days")
-    latest = log.groupBy("gage_file", "date").agg(F.max_by(F.struct("q_sum", "q_n"), F.col("batch_id")).alias("t"))
-    return latest.select("gage_file", "date", "t.q_sum", "t.q_n")
+    return latest_days(gauge_day_log(spark, state).read()).drop("batch_id")
 
 
 def ingest_new_discharge(spark: SparkSession, folder: str) -> DataFrame:
