@@ -81,83 +81,97 @@ NODE_SAMPLE_CELLS = 1_000_000  # nodes x samples fitted at once inside a task
 FAILED_NODE = -1              # time node of the row that stands for a slab whose fit failed
 
 
-def _needed(uncen: np.ndarray, min_obs: int, min_uncen: int, spare: int = 0) -> tuple[int, int]:
+def _needed(uncen: np.ndarray, min_obs: int, min_uncen: int, spare: int = 0, times: np.ndarray | None = None) -> tuple[int, int]:
     """The sample counts a window must reach: no more than the record holds beyond ``spare`` samples."""
-    return max(min(min_obs, len(uncen) - spare), 1), max(min(min_uncen, int(uncen.sum()) - spare), 1)
-
-
-def _slab_fitter(keys: list[str], min_obs: int, min_uncen: int, keep_going: bool):
-    """A grouped function fitting the time nodes i_lo..i_hi (all ln Q levels) of one group.
-
-    A group may hold several values of the keys beyond the series (e.g. a batch of bootstrap
-    replicates); each is fitted from its own samples.
-    """
-    schema_keys = [k for k in keys if k not in KEY]
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        if not schema_keys:
-            return fit_part(pdf)
-        return pd.concat([fit_part(part) for _, part in pdf.groupby(schema_keys, sort=False)], ignore_index=True)
+    times = np.ones(len(uncen), dtype=int) if times is None else times
+    return max(min(min_obs, int(times.sum()) - spare), 1), max(min(min_uncen, int(times[uncen].sum()) - spare), 1)
+
+
+def fit_nodes(slab, ts: np.ndarray, qs: np.ndarray, y: np.ndarray, uncen: np.ndarray, min_obs: int, min_uncen: int,
+              times: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Fit the time nodes i_lo..i_hi of a slab (all ln Q levels) from one record, whose samples count ``times`` times."""
+    i = np.arange(max(int(slab["i_lo"]), 0), min(int(slab["i_hi"]), int(slab["n_t"]) - 1) + 1)
+    ii, jj = np.repeat(i, N_LOGQ), np.tile(np.arange(N_LOGQ), len(i))
+    tn, qn = float(slab["t_lo"]) + ii * T_STEP, float(slab["lq_lo"]) + jj * float(slab["lq_step"])
+    # nodes in chunks so the (nodes x samples) work arrays stay small for dense records
+    step = max(1, NODE_SAMPLE_CELLS // max(len(ts), 1))
+    # a sample exactly half a year from a node has no weight there, so short records can't count on it
+    sure = (ts / T_STEP) % 1 != 0
+    need = _needed(uncen[sure], min_obs, min_uncen, times=None if times is None else times[sure])
+    parts = [local_fit(tn[a:a + step], qn[a:a + step], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON,
+                       *need, GROWTH, times=times) for a in range(0, len(tn), step)]
+    yhat, se, cens, fitted = (np.concatenate([p[k] for p in parts]) for k in range(4))
+    return {"i": ii[fitted].astype("int32"), "j": jj[fitted].astype("int32"), "yhat": yhat[fitted], "se": se[fitted], "censored": cens[fitted]}
+
+
+def _slab_fitter(min_obs: int, min_uncen: int, keep_going: bool):
+    """A grouped function fitting the nodes of one series' slab."""
+    def fit_slab(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        nodes = fit_nodes(first, pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float), pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool), min_obs, min_uncen)
+        return pd.DataFrame({k: first[k] for k in KEY} | nodes)
 
-    def fit_part(pdf: pd.DataFrame) -> pd.DataFrame:
-        if not keep_going:
-            return fit_slab(pdf)
+    def fit_or_mark(pdf: pd.DataFrame) -> pd.DataFrame:
         try:
             nodes = fit_slab(pdf)
             if np.isfinite(nodes["yhat"]).all():
                 return nodes
         except (ValueError, ArithmeticError, np.linalg.LinAlgError):
             pass
-        return pd.DataFrame([{k: pdf[k].iloc[0] for k in keys} | {"i": FAILED_NODE, "j": 0, "yhat": np.nan, "se": np.nan,
-                                                                  "censored": False}])
+        return pd.DataFrame([{k: pdf[k].iloc[0] for k in KEY} | {"i": FAILED_NODE, "j": 0, "yhat": np.nan, "se": np.nan, "censored": False}])
 
-    def fit_slab(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        n_t, t_lo = int(first["n_t"]), float(first["t_lo"])
-        lq_lo, lq_step = float(first["lq_lo"]), float(first["lq_step"])
-        i = np.arange(max(int(first["i_lo"]), 0), min(int(first["i_hi"]), n_t - 1) + 1)
-        ii, jj = np.repeat(i, N_LOGQ), np.tile(np.arange(N_LOGQ), len(i))
-        tn, qn = t_lo + ii * T_STEP, lq_lo + jj * lq_step
-        ts, qs = pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float)
-        y, uncen = pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool)
-        # nodes in chunks so the (nodes x samples) work arrays stay small for dense records
-        step = max(1, NODE_SAMPLE_CELLS // max(len(ts), 1))
-        # a sample exactly half a year from a node has no weight there, so short records can't count on it
-        need = _needed(uncen[(ts / T_STEP) % 1 != 0], min_obs, min_uncen)
-        parts = [local_fit(tn[a:a + step], qn[a:a + step], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON,
-                           *need, GROWTH) for a in range(0, len(tn), step)]
-        yhat, se, cens, fitted = (np.concatenate([p[k] for p in parts]) for k in range(4))
-        out = {k: first[k] for k in KEY + schema_keys}
-        out.update({"i": ii[fitted].astype("int32"), "j": jj[fitted].astype("int32"), "yhat": yhat[fitted],
-                    "se": se[fitted], "censored": cens[fitted]})
-        return pd.DataFrame(out)
-
-    return fit_group
-
-
-def fit_slabs(samples: DataFrame, slabs: DataFrame, extra_keys: tuple[str, ...] = (), min_obs: int = MIN_OBS,
-              min_uncen: int = MIN_UNCEN, batch: int = 1, keep_going: bool = False) -> DataFrame:
+    return fit_or_mark if keep_going else fit_slab
+
+
+NODE_SCHEMA = "i int, j int, yhat double, se double, censored boolean"
+
+def _with_conc(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
+
+
+def fit_slabs(samples: DataFrame, slabs: DataFrame, min_obs: int = MIN_OBS, min_uncen: int = MIN_UNCEN, keep_going: bool = False) -> DataFrame:
     """Fit the nodes of the given slabs: rows of grid extents with a time-node range i_lo..i_hi.
 
-    ``extra_keys`` further split the series, e.g. bootstrap replicates; samples and slabs must
-    both carry them.  ``min_obs`` and ``min_uncen`` are the sample counts a window must reach;
-    a record with fewer is used whole.
-    With ``batch`` > 1 the first extra key (an integer such as the replicate id) is grouped in
-    batches of that many values per task, which cuts the per-group overhead of many small fits.
+    ``min_obs`` and ``min_uncen`` are the sample counts a window must reach; a record with fewer is used whole.
     With ``keep_going`` a slab whose fit fails or is not finite gives one row with i = FAILED_NODE instead of an error.
-    Output: keys, i, j, yhat, se, censored, conc_hat.
+    Output: stream_id, variable, i, j, yhat, se, censored, conc_hat.
     """
-    keys = KEY + list(extra_keys)
     ship_package(samples.sparkSession)
-    work = slabs.join(samples.select(*keys, "t", "lnq", "y", "uncen"), keys)
-    schema = ", ".join([f"{k} {'string' if k in KEY else 'int'}" for k in keys]) + \
-        ", i int, j int, yhat double, se double, censored boolean"
-    group = [*keys, "i_lo"]
-    if extra_keys and batch > 1:
-        work = work.withColumn("_batch", F.floor(F.col(extra_keys[0]) / batch))
-        group = [*KEY, *extra_keys[1:], "_batch", "i_lo"]
-    surf = work.groupBy(*group).applyInPandas(_slab_fitter(keys, min_obs, min_uncen, keep_going), schema)
-    return surf.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
+    work = slabs.join(samples.select(*KEY, "t", "lnq", "y", "uncen"), KEY)
+    schema = "stream_id string, variable string, " + NODE_SCHEMA
+    return _with_conc(work.groupBy(*KEY, "i_lo").applyInPandas(_slab_fitter(min_obs, min_uncen, keep_going), schema))
+
+
+def series_records(samples: DataFrame) -> DataFrame:
+    """One row per series: ``record``, its samples by date. A series has at most one a day, so the calendar bounds it."""
+    return samples.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("date", "t", "lnq", "y", "uncen"))).alias("record"))
+
+
+def fit_draws(samples: DataFrame, slabs: DataFrame, draws: DataFrame, min_obs: int = MIN_OBS, min_uncen: int = MIN_UNCEN, batch: int = 10) -> DataFrame:
+    """Fit the slabs once per draw of a series' samples.
+
+    ``draws`` has the series key, ``rep`` and ``times``: how often the draw holds each sample, by date. A task fits
+    ``batch`` draws of one slab from one copy of the record. Output: as of ``fit_slabs``, and ``rep``.
+    """
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = pdf.iloc[0]
+        t, lnq, y, uncen = (np.asarray(row[k]) for k in ("t", "lnq", "y", "uncen"))
+        parts = []
+        for draw in row["draws"]:
+            times = np.asarray(draw["times"])
+            held = times > 0
+            nodes = fit_nodes(row, t[held], lnq[held], y[held], uncen[held].astype(bool), min_obs, min_uncen, times[held])
+            parts.append(pd.DataFrame({k: row[k] for k in KEY} | {"rep": draw["rep"]} | nodes))
+        return pd.concat(parts, ignore_index=True)
+
+    ship_package(samples.sparkSession)
+    record = series_records(samples).select(*KEY, *[F.col(f"record.{c}").alias(c) for c in ("t", "lnq", "y", "uncen")])
+    batches = draws.groupBy(*KEY, F.floor(F.col("rep") / batch).alias("batch")).agg(F.collect_list(F.struct("rep", "times")).alias("draws"))
+    # few bytes mean much work here: a fixed number of partitions keeps adaptive execution from merging them
+    spark = samples.sparkSession
+    parts = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    work = slabs.join(batches, KEY).join(record, KEY).repartition(parts, *KEY, "batch", "i_lo")
+    return _with_conc(work.groupBy(*KEY, "batch", "i_lo").applyInPandas(fit, "stream_id string, variable string, rep int, " + NODE_SCHEMA))
 
 
 def fit_surface(samples: DataFrame, days: DataFrame, min_obs: int = MIN_OBS,

@@ -67,22 +67,36 @@ def tricube(r: np.ndarray) -> np.ndarray:
     return np.where(a < 1.0, c * c * c, 0.0)
 
 
+def _reach(f: np.ndarray, wanted: int, times: np.ndarray | None) -> np.ndarray:
+    """Per row, the ``wanted``-th smallest value when each column counts ``times`` times."""
+    if times is None:
+        return np.partition(f, wanted - 1, axis=1)[:, wanted - 1]
+    # most windows need not grow: only the others are sorted
+    out = np.zeros(len(f))
+    far = np.flatnonzero((f < 1.0) @ times.astype(float) < wanted)
+    order = np.argsort(f[far], axis=1)
+    last = (np.cumsum(times[order], axis=1) >= wanted).argmax(axis=1)
+    out[far] = f[far, order[np.arange(len(far)), last]]
+    return out
+
+
 def growth_steps(f: np.ndarray, usable: np.ndarray, uncen: np.ndarray, min_obs: int, min_uncen: int,
-                 growth: float) -> np.ndarray:
+                 growth: float, times: np.ndarray | None = None) -> np.ndarray:
     """Smallest k with at least min_obs usable samples (and min_uncen uncensored) at f < growth**k.
 
+    ``times`` tells how often each sample counts (once by default).
+
     f is (nodes, samples): the larger of the time and ln Q distances relative to the base window.
     The answer follows from the min_obs-th smallest f (exact; no limit on how far windows grow).
     Nodes that can never reach the counts get -1.
     """
     n_nodes, n_samples = f.shape
     out = np.full(n_nodes, -1, dtype=np.int64)
-    if n_samples < min_obs or int(uncen.sum()) < min_uncen:
+    counts = np.ones(n_samples, dtype=np.int64) if times is None else times
+    if counts.sum() < min_obs or counts[uncen].sum() < min_uncen:
         return out
-    fa = np.where(usable, f, np.inf)
-    fu = np.where(usable & uncen[None, :], f, np.inf)
-    f_all = np.partition(fa, min_obs - 1, axis=1)[:, min_obs - 1]
-    f_unc = np.partition(fu, min_uncen - 1, axis=1)[:, min_uncen - 1]
+    f_all = _reach(np.where(usable, f, np.inf), min_obs, times)
+    f_unc = _reach(np.where(usable & uncen[None, :], f, np.inf), min_uncen, times)
     fstar = np.maximum(f_all, f_unc)
     ok = np.isfinite(fstar)
     k = np.where(fstar < 1.0, 0, np.floor(np.log(np.maximum(fstar, 1.0)) / math.log(growth)) + 1)
@@ -92,7 +106,8 @@ def growth_steps(f: np.ndarray, usable: np.ndarray, uncen: np.ndarray, min_obs:
 
 def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y: np.ndarray,
               uncen: np.ndarray, w_years: float, w_logq: float, w_season: float, min_obs: int,
-              min_uncen: int, growth: float, edge_adjust: bool = True, left_out: np.ndarray | None = None):
+              min_uncen: int, growth: float, edge_adjust: bool = True, left_out: np.ndarray | None = None,
+              times: np.ndarray | None = None):
     """Locally weighted regression of y on time, ln Q and season at each node (tn, qn).
 
     Per node: the time and ln Q half-windows grow by ``growth`` until min_obs samples and
@@ -102,6 +117,7 @@ def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y:
     sample record starts at 2 * w_years minus that distance, so estimates near the ends lean less
     on one side of the record.
     ``left_out`` names, per node, the index of one sample that its fit must not use.
+    ``times`` tells how often each sample counts, 1 or more; the fit is that of a record with as many copies.
     Returns (yhat, se, censored, fitted) arrays over the nodes.
     """
     tc, qc = float(np.mean(tn)), float(np.mean(qn))
@@ -117,10 +133,12 @@ def local_fit(tn: np.ndarray, qn: np.ndarray, ts: np.ndarray, qs: np.ndarray, y:
     if left_out is not None:
         usable[np.arange(len(tn)), left_out] = False
     f = np.maximum(np.abs(dt) / wy[:, None], np.abs(dq) / w_logq)
-    k = growth_steps(f, usable, uncen, min_obs, min_uncen, growth)
+    k = growth_steps(f, usable, uncen, min_obs, min_uncen, growth, times)
     fitted = k >= 0
     scale = np.power(growth, np.maximum(k, 0)).astype(float)[:, None]
     w = tricube(dt / (wy[:, None] * scale)) * tricube(dq / (w_logq * scale)) * tricube(ds / w_season)
+    if times is not None:
+        w = w * times
     w[~fitted] = 0.0
     if left_out is not None:
         w[np.arange(len(tn)), left_out] = 0.0

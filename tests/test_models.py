@@ -161,16 +161,32 @@ def test_fit_diary_append_is_idempotent_per_run(spark, tmp_path):
     assert counts == {"r1": 2, "r2": 1}
 
 
-def test_replicate_batches_fit_like_single_replicates(series):
+def test_draw_counts_fit_like_copied_samples(series):
     samples, days, _, meta = series[0], series[1], series[2], series[3]
     _, weights, _ = B.pair_trend_table(samples, days, meta)
-    reps = B.draw_blocks(samples, n_boot=5, block_days=200, seed=9).cache()
-    slabs = B.year_slabs(weights, meta).withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(4))))
-    one = W.fit_slabs(reps, slabs, ("rep",), batch=1)
-    many = W.fit_slabs(reps, slabs, ("rep",), batch=3)
-    cols = [*W.KEY, "rep", "i", "j", "yhat", "se", "censored"]
-    assert one.count() == many.count() > 0
-    assert one.select(*cols).exceptAll(many.select(*cols)).count() == 0
+    copies = B.draw_blocks(samples, n_boot=4, block_days=200, seed=9).cache()
+    counts = B.draw_counts(samples, n_boot=4, block_days=200, seed=9).cache()
+    dates = [r.date for r in samples.select("date").orderBy("date").collect()]
+    for row in counts.collect():
+        held = {r["date"]: r["count"] for r in copies.where(F.col("rep") == row.rep).groupBy("date").count().collect()}
+        assert [held.get(d, 0) for d in dates] == row.times
+    slabs = B.year_slabs(weights, meta)
+    fitted = W.fit_draws(samples, slabs, counts, min_obs=50, min_uncen=50, batch=3).toPandas()
+    for rep in range(4):
+        want = W.fit_slabs(copies.where(F.col("rep") == rep), slabs, min_obs=50, min_uncen=50).toPandas().sort_values(["i", "j"])
+        got = fitted[fitted.rep == rep].sort_values(["i", "j"])
+        assert got[["i", "j", "censored"]].values.tolist() == want[["i", "j", "censored"]].values.tolist()
+        assert np.allclose(got["yhat"], want["yhat"], atol=1e-6) and np.allclose(got["se"], want["se"], atol=1e-6)
+
+
+def test_failed_replicates_do_not_count(spark):
+    point = spark.createDataFrame([("a", "P", 2000, 2010) + (1.0,) * 8], "stream_id string, variable string, year1 int, year2 int, fn_conc1 double, "
+                                  "fn_conc2 double, x_conc double, p_conc double, fn_flux1 double, fn_flux2 double, x_flux double, p_flux double")
+    changes = [("a", "P", r, 1.0 if r < 40 else None, -1.0 if r < 40 else None) for r in range(100)]
+    reps = spark.createDataFrame([c + c[3:] for c in changes], "stream_id string, variable string, rep int, x_conc double, x_flux double, p_conc double, p_flux double")
+    row = B.bootstrap_summary(point, reps).first()
+    assert (row.n_boot, row.conc_trend, row.flux_trend) == (40, "highly likely upward", "highly likely downward")
+    assert math.isclose(row.like_conc_up, 40.5 / 41) and math.isclose(row.like_flux_up, 0.5 / 41)
 
 
 def test_estimates_without_the_own_sample(series):
