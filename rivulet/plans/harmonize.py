@@ -190,12 +190,12 @@ FROM n LEFT JOIN c ON c.lter = n.lter AND c.stream_name = n.stream_name AND c.va
 
 
 # ---------------------------------------------------------------------------------------------
-def _year_bound(c) -> F.Column:
+def year_bound(c) -> F.Column:
     t = strip(c)
     return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
-def _iso_date(c) -> F.Column:
+def iso_date(c) -> F.Column:
     return parse_flow_date(F.when(F.col(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col(c)))
 
 
@@ -207,35 +207,39 @@ def limits_per_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     lim = read_table(spark, folder, "year_limits")
     lim = lim.select("lter", "stream_name", F.struct(
-        F.col("variable").alias("variable"), _year_bound("greater_than").alias("lo"), _year_bound("less_than").alias("hi"),
-        _iso_date("blank_start").alias("b0"), _iso_date("blank_end").alias("b1")).alias("rule"))
+        F.col("variable").alias("variable"), year_bound("greater_than").alias("lo"), year_bound("less_than").alias("hi"),
+        iso_date("blank_start").alias("b0"), iso_date("blank_end").alias("b1")).alias("rule"))
     folded = lim.groupBy(F.col("lter").alias("l_lter"), F.col("stream_name").alias("l_stream")).agg(
         F.collect_list("rule").alias("rules"))
     return broadcast_if_small(folded)
 
 
-def _with_rules(master: DataFrame, spark, folder) -> DataFrame:
+def with_rules(master: DataFrame, spark, folder) -> DataFrame:
     lim = limits_per_stream(spark, folder)
     out = master.join(lim, (master["lter"] == lim["l_lter"]) & (master["stream_name"] == lim["l_stream"]), "left")
     return out.drop("l_lter", "l_stream")
 
 
-def crop_years(spark: SparkSession, folder: str) -> DataFrame:
-    """Master rows inside every applicable per-stream year limit of the crop sheet."""
-    rows = _with_rules(harmonize_chemistry(spark, folder), spark, folder)
-    ok = F.forall(F.coalesce(F.col("rules"), F.array()), lambda r: ~(
+def inside_limits() -> F.Column:
+    """Whether a row with its stream's ``rules`` lies inside every year limit that applies to its variable."""
+    return F.forall(F.coalesce(F.col("rules"), F.array()), lambda r: ~(
         (r["variable"].isNull() | (r["variable"] == F.col("variable")))
         & ((r["lo"].isNotNull() & (F.year("date") < r["lo"])) | (r["hi"].isNotNull() & (F.year("date") > r["hi"])))))
-    return rows.where(ok).select(*MASTER_KEY, "units", "value")
 
 
-def _bound_sql(c):
+def crop_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Master rows inside every applicable per-stream year limit of the crop sheet."""
+    rows = with_rules(harmonize_chemistry(spark, folder), spark, folder)
+    return rows.where(inside_limits()).select(*MASTER_KEY, "units", "value")
+
+
+def bound_sql(c):
     t = sq.strip(c)
     return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
 
 
 CROP_YEARS_SQL = f"""WITH {sq.HARMONIZED_CTE},
-lim AS (SELECT lter, stream_name, variable, {_bound_sql('greater_than')} AS lo, {_bound_sql('less_than')} AS hi FROM year_limits)
+lim AS (SELECT lter, stream_name, variable, {bound_sql('greater_than')} AS lo, {bound_sql('less_than')} AS hi FROM year_limits)
 SELECT h.* FROM harmonized h
 WHERE NOT EXISTS (SELECT 1 FROM lim l WHERE l.lter = h.lter AND l.stream_name = h.stream_name
                   AND (l.variable IS NULL OR l.variable = h.variable)
@@ -245,20 +249,20 @@ WHERE NOT EXISTS (SELECT 1 FROM lim l WHERE l.lter = h.lter AND l.stream_name =
 
 def blank_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Master rows with values blanked inside the applicable blank windows of the crop sheet."""
-    rows = _with_rules(harmonize_chemistry(spark, folder), spark, folder)
+    rows = with_rules(harmonize_chemistry(spark, folder), spark, folder)
     hit = F.exists(F.coalesce(F.col("rules"), F.array()), lambda r: (
         (r["variable"].isNull() | (r["variable"] == F.col("variable")))
         & r["b0"].isNotNull() & r["b1"].isNotNull() & (F.col("date") >= r["b0"]) & (F.col("date") <= r["b1"])))
     return rows.select(*MASTER_KEY, "units", F.when(~hit, F.col("value")).alias("value"), hit.alias("blanked"))
 
 
-def _iso_sql(c):
+def iso_sql(c):
     return (f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN {sq.flow_date(c)} END)")
 
 
 BLANK_PERIODS_SQL = f"""WITH {sq.HARMONIZED_CTE},
-lim AS (SELECT lter, stream_name, variable, {_iso_sql('blank_start')} AS b0, {_iso_sql('blank_end')} AS b1 FROM year_limits),
+lim AS (SELECT lter, stream_name, variable, {iso_sql('blank_start')} AS b0, {iso_sql('blank_end')} AS b1 FROM year_limits),
 flag AS (SELECT h.*, EXISTS (SELECT 1 FROM lim l WHERE l.lter = h.lter AND l.stream_name = h.stream_name
                   AND (l.variable IS NULL OR l.variable = h.variable) AND l.b0 IS NOT NULL AND l.b1 IS NOT NULL
                   AND h.date BETWEEN l.b0 AND l.b1) AS blanked FROM harmonized h)

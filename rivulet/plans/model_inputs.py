@@ -32,14 +32,6 @@ class ModelInputs:
     discharge: DataFrame   # lter, stream_name, date, q_cms, indicate
 
 
-def crop_master_years(spark: SparkSession, folder: str, master: DataFrame) -> DataFrame:
-    rows = hz._with_rules(master, spark, folder)
-    ok = F.forall(F.coalesce(F.col("rules"), F.array()), lambda r: ~(
-        (r["variable"].isNull() | (r["variable"] == F.col("variable")))
-        & ((r["lo"].isNotNull() & (F.year("date") < r["lo"])) | (r["hi"].isNotNull() & (F.year("date") > r["hi"])))))
-    return rows.where(ok).drop("rules")
-
-
 def build_inputs(spark: SparkSession, folder: str) -> ModelInputs:
     checkpoint_dir(spark)
     sites = read_table(spark, folder, "sites")
@@ -52,7 +44,7 @@ def build_inputs(spark: SparkSession, folder: str) -> ModelInputs:
     streams = chosen.intersect(measured.select(*STREAM))
 
     # chemistry: year crop, nutrients in uM, mean over files per day, mg/L, remarks
-    chem = crop_master_years(spark, folder, master)
+    chem = hz.with_rules(master, spark, folder).where(hz.inside_limits()).drop("rules")
     chem = chem.where((F.col("units") == "uM") & F.col("variable").isin(*U.MODEL_VARIABLES)).join(streams, STREAM, "left_semi")
     # phosphate and soluble reactive phosphorus are one series
     chem = chem.withColumn("variable", U.output_variable("variable")).groupBy(*SERIES, "date").agg(F.avg("value").alias("um"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import types as T
 
 from conftest import assert_same_rows, run_duckdb, to_pandas
+from rivulet.plans import audits
 from rivulet.plans import raw_chemistry as rc
 
 CASES = [
@@ -105,6 +106,9 @@ NETWORK = [
     ("upstream_closure", bs.upstream_closure, bs.UPSTREAM_CLOSURE_SQL),
     ("point_in_basin", bs.point_in_basin, bs.POINT_IN_BASIN_SQL),
     ("find_drainage_areas", bs.find_drainage_areas, bs.FIND_DRAINAGE_AREAS_SQL),
+    ("site_upstream_basins", bs.site_upstream_basins, bs.SITE_UPSTREAM_BASINS_SQL),
+    ("rule_conflicts", audits.rule_conflicts, audits.RULE_CONFLICTS_SQL),
+    ("series_losses", audits.series_losses, audits.SERIES_LOSSES_SQL),
 ]
 
 
