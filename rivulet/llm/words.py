@@ -135,16 +135,21 @@ def distinct_words(words: Words) -> tuple[list[bytes], np.ndarray]:
 
 
 class WordMemory(dict):
-    """Results per word, kept between chunks; no more are added past a fixed number."""
+    """Results per word, kept between chunks; no more are added past a fixed number or size."""
 
-    def __init__(self, limit: int = 400_000):
+    # what Python needs for an entry beside the bytes of the word and of its result
+    ENTRY_BYTES = 170
+
+    def __init__(self, limit: int = 400_000, limit_bytes: int = 80 << 20):
         super().__init__()
-        self.limit = limit
+        self.limit, self.room = limit, limit_bytes
 
     def results(self, found: list[bytes], compute) -> list:
         """The result of every word; ``compute`` gets a list of the words that are not kept."""
         new = [word for word in found if word not in self]
         fresh = dict(zip(new, compute(new)))
-        if len(self) + len(fresh) <= self.limit:
+        size = sum(len(word) + (len(result) if isinstance(result, bytes) else 0) for word, result in fresh.items()) + self.ENTRY_BYTES * len(fresh)
+        if len(self) + len(fresh) <= self.limit and size <= self.room:
+            self.room -= size
             self.update(fresh)
         return [fresh[word] if word in fresh else self[word] for word in found]
