@@ -123,6 +123,18 @@ def test_ratio_rows(spark):
     assert out[(1, "NOx")] == 10.0
 
 
+def test_nitrogen_sums_have_mass_area_and_yields(spark):
+    columns = ["conc_mgl", "fn_conc_mgl", "flux_10_6kg_yr", "fn_flux_10_6kg_yr"]
+    rows = spark.createDataFrame([("A__x", 2001, "NOx", 3.0, 100, 1.4, 1.4, 2.8, 2.8), ("A__x", 2001, "NH4", 3.0, 90, 0.7, 0.7, 1.4, 1.4),
+                                  ("A__x", 2001, "DSi", 3.0, 95, 2.8, 2.8, 8.4, 8.4)], "stream_id string, pa_year int, variable string, q_cms double, n_days int, " + ", ".join(f"{c} double" for c in columns))
+    areas = spark.createDataFrame([("A__x", 2.0)], "stream_id string, drain_sqkm double")
+    out = {r.variable: r for r in R.add_yields(R.derive_ratios(R.add_report_units(rows), ["pa_year"]), areas).collect()}
+    din = out["DIN"]
+    assert (din.q_cms, din.n_days, din.drain_sqkm) == (3.0, 90, 2.0)
+    assert all(math.isclose(din[c], want) for c, want in {"conc_mgl": 2.1, "flux_10_6kg_yr": 4.2, "conc_um": 150.0, "flux_10_6kmol_yr": 0.3, "yield": 2.1, "yield_kmol": 0.15}.items())
+    assert math.isclose(out["Si:DIN"].conc_um, 100 / 150) and math.isclose(out["Si:DIN"].conc_mgl, 2.8 / 2.1)
+
+
 def test_blank_windows_null_the_estimates(spark, tmp_path):
     sheet = spark.createDataFrame(
         [("TST", "Test Brook", None, None, None, "2002-01-01", "2002-01-10"),
