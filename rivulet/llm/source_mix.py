@@ -78,10 +78,11 @@ def mix_sources(docs: DataFrame, most: float = 3.0, seed: int = 7) -> DataFrame:
     # the last bin enters if that comes nearer to the target than leaving it out
     nearer = F.col("fine_words") < 2 * (F.col("wanted") - F.col("before") - F.col("fine_before"))
     limit = F.when(F.col("chance") <= 0, -1.0).otherwise(F.coalesce(F.col("bin") + (F.col("fine") + F.when(nearer, 1).otherwise(0)) / float(BINS), F.lit(2.0 * BINS)))
-    cut = written(cut.select("source", "source_size", "target", "certain", "odds", limit.alias("limit")), "cuts")
+    # one column holds what decides, under a name that documents don't have
+    cut = written(cut.select("source", "source_size", "target", F.struct("certain", "odds", limit.alias("limit")).alias("_mix")), "cuts")
     mixed = docs.join(cut, same(docs, cut)).drop(cut["source"])
-    extra = F.when(_rank(F.col("odds"), seed) * BINS < F.col("limit"), 1).otherwise(0)
-    return mixed.withColumn("copies", (F.col("certain") + extra).cast("int")).drop("certain", "odds", "limit")
+    extra = F.when(_rank(F.col("_mix.odds"), seed) * BINS < F.col("_mix.limit"), 1).otherwise(0)
+    return mixed.withColumn("copies", (F.col("_mix.certain") + extra).cast("int")).drop("_mix")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

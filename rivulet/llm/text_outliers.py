@@ -132,8 +132,8 @@ def robust_distances(rows: DataFrame, features: dict[str, float], share: float =
 def judge_texts(docs: DataFrame, probability: float = 0.99999, least_rows: int = 100) -> DataFrame:
     """Judge every document by fixed rules and by its distance from documents of its kind.
 
-    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; all but the id may be null, and null
-    is a language or source of its own. Returns the counts of ``text_statistics``, ``base_failed``
+    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; any may be null, and null is a language
+    or source of its own. Repeated rows are judged one by one. Returns the counts of ``text_statistics``, ``base_failed``
     (under 20 words, or over 30 % of the words in repeated windows), ``distance`` (null if
     base_failed) and ``kept``. A document that passes the base rules is kept unless its distance is
     beyond the ``probability`` quantile. Its kind is its source within its language; sources with
@@ -142,9 +142,10 @@ def judge_texts(docs: DataFrame, probability: float = 0.99999, least_rows: int =
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     stats = text_statistics(docs.select("doc_id", "text", "lang", "source"))
-    stats = written(stats.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")), "statistics")
+    stats = written(stats.withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words"))
+                    .withColumn("row", F.monotonically_increasing_id()), "statistics")
     key = lambda *names: F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
-    passed = stats.where("NOT base_failed").select("doc_id", key("lang", "source").alias("own"), key("lang").alias("pool"), *[F.expr(value).alias(name) for name, (value, _) in FEATURES.items()])
+    passed = stats.where("NOT base_failed").select("row", key("lang", "source").alias("own"), key("lang").alias("pool"), *[F.expr(value).alias(name) for name, (value, _) in FEATURES.items()])
     language = Window.partitionBy("pool")
     sizes = passed.groupBy("own", "pool").count().withColumn("pool_count", F.sum("count").over(language))
     judge = F.when(F.col("count") >= least_rows, F.col("own")).when(F.col("pool_count") >= least_rows, F.col("pool")).otherwise(EVERYTHING)
@@ -154,9 +155,9 @@ def judge_texts(docs: DataFrame, probability: float = 0.99999, least_rows: int =
     wider = [F.when(F.col("pooled"), F.col("pool"))] + [F.lit(EVERYTHING)] * (not sizes.where(F.col("judge") == EVERYTHING).isEmpty())
     groups = F.array_distinct(F.array_compact(F.array(F.when(F.col("judge") == F.col("own"), F.col("own")), *wider)))
     rows = written(passed.join(sizes, "own").withColumn("group", F.explode(groups)).withColumn("judges", F.col("group") == F.col("judge")).drop("own", "pool", "judge", "pooled"), "features")
-    judged = robust_distances(rows, {name: least for name, (_, least) in FEATURES.items()}).where("judges").select("doc_id", "distance")
+    judged = robust_distances(rows, {name: least for name, (_, least) in FEATURES.items()}).where("judges").select("row", "distance")
     kept = F.expr("NOT base_failed") & F.coalesce(F.col("distance") <= chi_square(probability, len(FEATURES)), F.lit(True))
-    return stats.join(judged, "doc_id", "left").select("doc_id", *counts, "base_failed", kept.alias("kept"), "distance")
+    return stats.join(judged, "row", "left").select("doc_id", *counts, "base_failed", kept.alias("kept"), "distance")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

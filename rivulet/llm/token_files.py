@@ -67,8 +67,8 @@ def _encoder(tokenizer_json: str) -> tuple:
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 1) -> DataFrame:
     """Encode every whole text and write the ids in ascending ``doc_id`` order below ``folder``.
 
-    ``docs`` has ``doc_id`` (not null) and ``text`` (null counts as empty); other columns are
-    ignored. ``folder`` is a path or URI that the driver and all executors share. A repeated or
+    ``docs`` has ``doc_id`` and ``text`` (null counts as empty); other columns are ignored. Documents
+    without an id could not be found again, so they are left out. ``folder`` is a path or URI that the driver and all executors share. A repeated or
     lost task writes files under a new name, and only those of the task that counted are listed.
     Returns the manifest: ``part``, ``file``, ``width`` (bytes per id), ``n_docs``, ``n_ids`` and
     ``start``, the ids in all files before. An empty table gives an empty manifest.
@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         yield pa.record_batch({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "file": [f"{folder}/{name}"], "width": pa.array([width], pa.int32()),
                                "n_docs": pa.array([len(names)], pa.int64()), "n_ids": pa.array([offsets[-1]], pa.int64())})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.where("doc_id IS NOT NULL").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = written(map_arrow(ordered, write, "part int, file string, width int, n_docs long, n_ids long"), "manifest")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
@@ -138,7 +138,7 @@ def token_file_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Write a token data set to the shared scratch folder and describe each document from its files.
 
     Returns ``doc_id``, ``start``, ``n_tokens`` (with the end id) and ``ids_crc32``, the CRC-32 of
-    the ids as little-endian unsigned 32-bit integers.
+    the ids as little-endian unsigned 32-bit integers. They are null for documents without an id.
     """
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +147,9 @@ def token_file_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                                    "ids_crc32": pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in lists], pa.int64())})
 
     manifest = write_token_files(docs, scratch_path(docs.sparkSession, "tokens"), tokenizer_json)
-    return map_arrow(read_token_files(manifest), digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    digests = map_arrow(read_token_files(manifest), digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    nothing = [F.lit(None).cast("long").alias(name) for name in digests.columns]
+    return digests.unionByName(docs.where("doc_id IS NULL").select(nothing))
 
 
 def load_tokenizer(path: str | None = None) -> str:

@@ -103,3 +103,25 @@ def test_mix_comes_near_its_targets(spark):
         assert {r["source_size"] for r in own} == {sum(r["size"] for r in own)}
         assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 60 and max(r["copies"] for r in own) <= 3
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_repeated_rows_and_rows_without_an_id_are_judged(spark):
+    rng = random.Random(2)
+    # made up for the test: plain texts, and one full of symbols that comes three times, once without an id
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(3, 9)))
+    rows = [(i, " ".join(word() for _ in range(60)), "xx", "s") for i in range(150)]
+    odd = " ".join(word() + "#$%&" * 3 for _ in range(60))
+    rows += [(900, odd, "xx", "s"), (900, odd, "xx", "s"), (None, odd, "xx", "s")]
+    got = judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == len(rows)
+    assert [r.kept for r in got if r.doc_id in (900, None)] == [False] * 3
+    assert sum(r.kept for r in got) >= 145
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    from corpus_pipeline import mix
+
+    rows = [(i, f"word {i}", "ab"[i % 2], 1, 2, 3, 4, 5) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, limit int, odds int, size int, copies int, copy int")
+    assert {tuple(r) for r in mix(spark, docs, "").collect()} <= set(rows)
+    assert mix_sources(docs).where("limit = 1 AND odds = 2").count() == 40

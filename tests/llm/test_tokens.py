@@ -59,3 +59,10 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
     assert sorted(map(tuple, token_file_digests(docs, load_tokenizer()).collect())) == want
     assert token_file_digests(docs.limit(0), load_tokenizer()).collect() == []
+
+
+def test_documents_without_an_id_stay_out_of_the_files(spark):
+    docs = spark.createDataFrame([(3, "a b"), (None, "c"), (1, "d")], "doc_id long, text string")
+    rows = token_file_digests(docs, load_tokenizer()).collect()
+    assert sorted((r.doc_id, r.start) for r in rows if r.doc_id) == [(1, 0), (3, 2)]
+    assert [tuple(r) for r in rows if r.doc_id is None] == [(None,) * 4]
