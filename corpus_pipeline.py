@@ -42,7 +42,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its target."""
-    return mix_sources(docs).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    whole = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    return mix_sources(whole).select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
