@@ -7,6 +7,7 @@ that neither has learned from, and the two calibrated views are combined.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from rivulet.llm.words import WordMemory, distinct_words, mix, split_words, text
 from rivulet.sources.tables import read_table
 
 WORD_BITS = 18
+# words whose cells a worker keeps
+KEPT_WORDS = 200_000
 METADATA_BITS = 12
 SHAPES = 8
 # text that a worker turns into features at once
@@ -62,12 +65,17 @@ class QualityModel(NamedTuple):
     weights: np.ndarray  # of both views' scores, and a constant
 
 
-def _shape(word: bytes) -> tuple[int, np.ndarray]:
+# what is kept of a word, packed, as workers keep many
+WORD = np.dtype([("cell", "<i4"), ("looks", "<f4", 6)])
+
+
+def _shape(word: bytes) -> bytes:
     """Cell of a word without case and outer punctuation, and what its spelling looks like."""
     text = word.decode("utf-8", "replace")
     core = text.strip(".,;:!?\"'()[]").lower()
     letters = sum(map(str.isalpha, text))
-    return hash_text(core) >> (64 - WORD_BITS), np.array([text.isupper() and letters > 1, letters < len(text.strip(".,")), letters == 0, any(map(str.isdigit, text)), "!" in text, len(text)], np.float32)
+    looks = text.isupper() and letters > 1, letters < len(text.strip(".,")), letters == 0, any(map(str.isdigit, text)), "!" in text, len(text)
+    return struct.pack("<i6f", hash_text(core) >> (64 - WORD_BITS), *looks)
 
 
 def hash_text(text: str) -> int:
@@ -80,16 +88,14 @@ def text_features(texts: pa.Array, memory: WordMemory) -> Features:
     """Different words of each text, and shares of word shapes, repeated words and text length."""
     words = split_words(texts)
     found, place = distinct_words(words)
-    known = memory.results(found, lambda new: [_shape(w) for w in new])
+    known = np.frombuffer(b"".join(memory.results(found, lambda new: [_shape(w) for w in new])), WORD)[place]
     n, sizes = len(texts), np.diff(words.first)
     row = np.repeat(np.arange(n), sizes)
-    pairs = np.unique(row * (1 << WORD_BITS) + (np.array([k[0] for k in known], np.int64)[place] if known else place))
+    pairs = np.unique(row * (1 << WORD_BITS) + known["cell"])
     owner, cells = np.divmod(pairs, 1 << WORD_BITS)
     dense = np.zeros((n, SHAPES))
-    if known:
-        shapes = np.array([k[1] for k in known])[place]
-        for j in range(shapes.shape[1]):
-            dense[:, j] = np.bincount(row, shapes[:, j], minlength=n) / np.maximum(sizes, 1)
+    for j in range(known["looks"].shape[1]):
+        dense[:, j] = np.bincount(row, known["looks"][:, j], minlength=n) / np.maximum(sizes, 1)
     dense[:, -2] = np.bincount(owner, minlength=n) / np.sqrt(np.maximum(sizes, 1))
     dense[:, -1] = np.log1p(sizes)
     return Features(np.searchsorted(owner, np.arange(n + 1)), cells, dense)
@@ -158,7 +164,7 @@ def _sample(docs: DataFrame, most: int) -> DataFrame:
 def _gathered(rows: DataFrame, metadata: list[str]) -> tuple[Features, Features, np.ndarray, np.ndarray]:
     """Features of a bounded sample, with its ids and labels (-1: none). Only features leave the workers."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory()
+        memory = WordMemory(KEPT_WORDS)
         for batch in batches:
             for low, chunk in text_chunks(batch.column(1), CHUNK_BYTES):
                 x = text_features(chunk, memory)
@@ -219,7 +225,7 @@ def score_documents(docs: DataFrame, model: QualityModel | None, metadata: list[
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, judge = WordMemory(), shared.value
+        memory, judge = WordMemory(KEPT_WORDS), shared.value
         for batch in batches:
             for low, chunk in text_chunks(batch.column(0), CHUNK_BYTES):
                 own, score = batch.slice(low, len(chunk)), np.ones(len(chunk))
