@@ -1,7 +1,7 @@
 """Document quality by co-training: one classifier reads the text, the other the document's metadata.
 
-In each round both label documents without a label, and the ones that a classifier is sure of join
-the training rows of the other. At the end each classifier's scores are calibrated on labelled rows
+In each round both score all documents without a label, and the ones that a classifier is surest of
+join the training rows of the other. At the end each classifier's scores are calibrated on labelled rows
 that neither has learned from, and the two calibrated views are combined.
 """
 
@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.frames import map_arrow
+from rivulet.llm.frames import map_arrow, written
 from rivulet.llm.words import WordMemory, distinct_words, mix, split_words, text_chunks
+from rivulet.session import ship_package
 from rivulet.sources.tables import read_table
 
 WORD_BITS = 18
@@ -161,81 +162,133 @@ def _sample(docs: DataFrame, most: int) -> DataFrame:
     return docs if rows <= most else docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < (most << 20) // rows)
 
 
-def _gathered(rows: DataFrame, metadata: list[str]) -> tuple[Features, Features, np.ndarray, np.ndarray]:
-    """Features of a bounded sample, with its ids and labels (-1: none). Only features leave the workers."""
+def _listed(values: np.ndarray, begin: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values))
+
+
+def document_features(docs: DataFrame, metadata: list[str], carry: list[str]) -> DataFrame:
+    """Features of every whole text and its metadata, written once for all later passes.
+
+    Returns the columns ``carry`` as ``c0``, ``c1`` and so on, so that any name can be carried, then
+    ``cells`` (of the text's words), ``looks`` (measures of the text) and ``meta`` (cells of the metadata).
+    """
+    needed = ["text", *metadata, *[name for name in carry if name not in ("text", *metadata)]]
+    places = [f"c{i}" for i in range(len(carry))]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordMemory(KEPT_WORDS)
         for batch in batches:
-            for low, chunk in text_chunks(batch.column(1), CHUNK_BYTES):
+            for low, chunk in text_chunks(batch.column(0), CHUNK_BYTES):
+                own = batch.slice(low, len(chunk))
                 x = text_features(chunk, memory)
-                z = metadata_features({name: batch.column(3 + j)[low:low + len(chunk)] for j, name in enumerate(metadata)})
-                yield pa.record_batch({"doc_id": batch.column(0)[low:low + len(chunk)], "good": batch.column(2)[low:low + len(chunk)],
-                                       "cells": pa.ListArray.from_arrays(pa.array(x.begin.astype(np.int32)), pa.array(x.cells.astype(np.int32))),
-                                       "dense": pa.array(list(x.dense)), "meta": pa.array(list(z.cells.reshape(len(chunk), -1)))})
+                z = metadata_features({name: own.column(1 + j) for j, name in enumerate(metadata)})
+                features = [_listed(x.cells.astype(np.int32), x.begin), _listed(x.dense.astype(np.float32).ravel(), np.arange(len(chunk) + 1) * SHAPES),
+                            _listed(z.cells.astype(np.int32), z.begin)]
+                yield pa.record_batch([*[own.column(needed.index(name)) for name in carry], *features], names=[*places, "cells", "looks", "meta"])
+
+    schema = docs.select(carry).toDF(*places).withColumns({"cells": F.expr("array(0)"), "looks": F.expr("array(0F)"), "meta": F.expr("array(0)")}).schema
+    return written(map_arrow(docs.select(needed), run, schema), "features")
+
+
+def _views(cells: pa.Array, looks: pa.Array, meta: pa.Array) -> tuple[Features, Features]:
+    """Both views of some rows of ``document_features``."""
+    begins = [column.offsets.to_numpy().astype(np.int64) for column in (cells, meta)]
+    flat = [column.flatten().to_numpy(zero_copy_only=False) for column in (cells, looks, meta)]
+    return (Features(begins[0] - begins[0][0], flat[0], flat[1].astype(float).reshape(len(cells), SHAPES)),
+            Features(begins[1] - begins[1][0], flat[2], np.zeros((len(cells), 1))))
+
+
+def _scores(features: DataFrame, models: list[LinearModel]) -> Column:
+    """Scores of a row by the text model and by the metadata model, as an array."""
+    ship_package(features.sparkSession)
+    shared = features.sparkSession.sparkContext.broadcast(models)
+
+    def run(cells: pa.Array, looks: pa.Array, meta: pa.Array) -> pa.Array:
+        parts = [np.zeros((0, 2))]
+        for low in range(0, len(cells), 500):
+            views = _views(*[column[low:low + 500] for column in (cells, looks, meta)])
+            parts.append(np.column_stack([model.score(view) for model, view in zip(shared.value, views)]))
+        return _listed(np.concatenate(parts).ravel(), np.arange(len(cells) + 1) * 2)
 
-    table = map_arrow(rows.select("doc_id", "text", "good", *metadata), run, "doc_id long, good int, cells array<int>, dense array<double>, meta array<long>").toArrow().sort_by("doc_id").combine_chunks()
-    n = len(table)
-    lists = lambda name: [np.asarray(c.values) for c in table[name]]
-    cells = lists("cells")
-    text = Features(np.concatenate([[0], np.cumsum([len(c) for c in cells])]).astype(np.int64), np.concatenate([*cells, np.zeros(0, np.int32)]).astype(np.int64), np.array(lists("dense")).reshape(n, SHAPES))
-    meta = np.array(lists("meta"), np.int64).reshape(n, len(metadata))
-    return text, Features(np.arange(n + 1) * meta.shape[1], meta.ravel(), np.zeros((n, 1))), table["doc_id"].to_numpy(), table["good"].to_numpy()
+    run.__annotations__ = {"cells": pa.Array, "looks": pa.Array, "meta": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<double>")("cells", "looks", "meta")
 
 
-def co_train(docs: DataFrame, labels: DataFrame, metadata: list[str], rounds: int = 3, sure: float = 0.97, most_labelled: int = 20_000, most_unlabelled: int = 10_000) -> QualityModel | None:
+def _joined(parts: list[Features]) -> Features:
+    sizes = np.concatenate([np.diff(part.begin) for part in parts])
+    return Features(np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([part.cells for part in parts]), np.concatenate([part.dense for part in parts]))
+
+
+def _gathered(rows: DataFrame, order: list[str]) -> tuple[pa.Table, tuple[Features, Features]]:
+    """A bounded number of rows with their features, in a fixed order."""
+    table = rows.toArrow().sort_by([(name, "ascending") for name in order]).combine_chunks()
+    columns = [table[name].combine_chunks() for name in ("cells", "looks", "meta")]
+    return table, _views(*[c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns])
+
+
+def _surest(features: DataFrame, labels: DataFrame, models: list[LinearModel], scales: list[np.ndarray], sure: float, most: int) -> DataFrame:
+    """The unlabelled documents that each view is surest of, at most ``most`` of each class.
+
+    All unlabelled documents are scored. Equal documents count once, so that copies don't crowd out
+    others. Returns ``c0`` (the id), ``view`` and ``good``.
+    """
+    scored = features.where("c0 IS NOT NULL").select("c0", _scores(features, models).alias("scores")).join(labels, F.col("c0") == labels["doc_id"], "leftanti")
+    logits = [F.round(F.col("scores")[i] * float(a) + float(b), 6).alias(f"logit{i}") for i, (a, b) in enumerate(scales)]
+    different = written(scored.select("c0", *logits).groupBy("logit0", "logit1").agg(F.min("c0").alias("c0")), "logits")
+    least = float(np.log(sure / (1 - sure)))
+    chosen = None
+    for view in range(2):
+        for good in (0, 1):
+            trust = F.col(f"logit{view}") * (1 if good else -1)
+            part = different.where(trust > least).orderBy(trust.desc(), F.xxhash64("c0")).limit(most).select("c0", F.lit(view).alias("view"), F.lit(good).alias("good"))
+            chosen = part if chosen is None else chosen.unionByName(part)
+    return chosen
+
+
+def co_train(features: DataFrame, labels: DataFrame, rounds: int = 3, sure: float = 0.97, most_labelled: int = 20_000, most_chosen: int = 2_500) -> QualityModel | None:
     """Learn from columns ``doc_id`` and ``good`` (0 or 1) of ``labels`` and from unlabelled documents.
 
-    Training takes about ``most_labelled`` labelled and ``most_unlabelled`` other documents at most,
-    chosen by a hash of the id; a fifth of the labelled ones only serves calibration. Returns None
-    if the labelled documents are not of both kinds.
+    ``features`` comes from ``document_features`` with the id carried first. Training takes about
+    ``most_labelled`` labelled documents at most, chosen by a hash of the id; a fifth of them only
+    serves calibration. In each round both views score all unlabelled documents, and each teaches the
+    other the ``most_chosen`` documents of either class that it is surest of. Returns None if the
+    labelled documents are not of both kinds.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", *metadata)
-    labels = labels.where("good IS NOT NULL").groupBy("doc_id").agg(F.min("good").cast("int").alias("good"))
-    labelled = docs.join(_sample(labels.join(docs.select("doc_id"), "doc_id", "leftsemi"), most_labelled), "doc_id")
-    others = _sample(docs, most_unlabelled).join(labels, "doc_id", "leftanti").withColumn("good", F.lit(-1))
-    text, meta, ids, y = _gathered(labelled.unionByName(others), metadata)
-    aside = (mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(5) == 0) & (y >= 0)
-    known, pool = np.flatnonzero((y >= 0) & ~aside), np.flatnonzero(y < 0)
+    labels = written(labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(F.min("good").cast("int").alias("good")), "labels")
+    sample = _sample(labels.join(features.select("c0"), F.col("doc_id") == F.col("c0"), "leftsemi"), most_labelled)
+    table, views = _gathered(features.join(F.broadcast(sample), F.col("c0") == F.col("doc_id")).select("doc_id", "good", "cells", "looks", "meta"), ["doc_id"])
+    ids, y = table["doc_id"].to_numpy().astype(np.int64), table["good"].to_numpy()
+    aside = mix(ids.view(np.uint64)) % np.uint64(5) == 0
+    known = np.flatnonzero(~aside)
     if min(np.bincount(y[known], minlength=2)[:2], default=0) == 0 or len(np.unique(y[aside])) < 2:
         return None
-    views, widths = (text, meta), (1 << WORD_BITS, 1 << METADATA_BITS)
-    rows, goals = [known, known], [y[known], y[known]]
+    widths = 1 << WORD_BITS, 1 << METADATA_BITS
+    lessons = [(view.rows(known), y[known]) for view in views]
     for turn in range(rounds + 1):
-        models = [fit(view.rows(r), g, width) for view, r, g, width in zip(views, rows, goals, widths)]
+        models = [fit(x, goals, width) for (x, goals), width in zip(lessons, widths)]
         if turn == rounds:
             break
+        scales = [_calibrate(model.score(view)[aside, None], y[aside]) for model, view in zip(models, views)]
+        chosen = F.broadcast(_surest(features, labels, models, scales, sure, most_chosen))
+        table, others = _gathered(features.join(chosen, "c0").select("c0", "view", "good", "cells", "looks", "meta"), ["c0", "view"])
+        view, good = table["view"].to_numpy(), table["good"].to_numpy()
         for i in range(2):
-            scores = models[i].score(views[i])
-            a, b = _calibrate(scores[aside, None], y[aside])
-            belief = 1 / (1 + np.exp(-np.clip(a * scores[pool] + b, -30, 30)))
-            chosen = pool[(belief > sure) | (belief < 1 - sure)]
-            rows[1 - i] = np.concatenate([known, chosen])
-            goals[1 - i] = np.concatenate([y[known], (belief > 0.5)[(belief > sure) | (belief < 1 - sure)]])
+            taught = np.flatnonzero(view == 1 - i)
+            lessons[i] = _joined([views[i].rows(known), others[i].rows(taught)]), np.concatenate([y[known], good[taught]])
     return QualityModel(*models, _calibrate(np.column_stack([m.score(v)[aside] for m, v in zip(models, views)]), y[aside]))
 
 
-def score_documents(docs: DataFrame, model: QualityModel | None, metadata: list[str], carry: list[str]) -> DataFrame:
-    """Score every whole text and its metadata.
+def score_documents(features: DataFrame, model: QualityModel | None, carry: list[str]) -> DataFrame:
+    """The carried columns under their names ``carry``, and ``score``, the probability of being good.
 
-    Returns the columns ``carry`` and ``score``, the probability of being good. Null and empty texts
-    are scored by what they have. Without a model all scores are 1.
+    Null and empty texts are scored by what they have. Without a model all scores are 1.
     """
-    carry = [name for name in carry if name != "score"]
-    needed = ["text", *metadata, *[name for name in carry if name not in ("text", *metadata)]]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, judge = WordMemory(KEPT_WORDS), shared.value
-        for batch in batches:
-            for low, chunk in text_chunks(batch.column(0), CHUNK_BYTES):
-                own, score = batch.slice(low, len(chunk)), np.ones(len(chunk))
-                if judge:
-                    meta = metadata_features({name: own.column(1 + j) for j, name in enumerate(metadata)})
-                    a, b, c = judge.weights
-                    score = 1 / (1 + np.exp(-np.clip(a * judge.text.score(text_features(chunk, memory)) + b * judge.metadata.score(meta) + c, -30, 30)))
-                yield pa.record_batch([*[own.column(needed.index(name)) for name in carry], pa.array(score)], names=[*carry, "score"])
-
-    return map_arrow(docs.select(needed), run, docs.select(carry).withColumn("score", F.lit(0.0)).schema)
+    score = F.lit(1.0)
+    if model:
+        a, b, c = map(float, model.weights)
+        features = features.withColumn("scores", _scores(features, [model.text, model.metadata]))
+        score = 1 / (1 + F.exp(-(F.col("scores")[0] * a + F.col("scores")[1] * b + c)))
+    return features.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(carry)], score.alias("score"))
 
 
 METADATA = ["lang", "source", "n_chars"]
@@ -245,14 +298,15 @@ def classify_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
     """Train on ``labels`` and judge all documents: the columns ``carry``, ``score`` and ``kept``.
 
     ``docs`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, ``labels`` has
-    ``doc_id``, ``quality`` and ``toxic`` (0 or 1); all but the ids may be null. By default only
-    ``doc_id`` is carried; columns named like a result are replaced. A document is good if its
+    ``doc_id``, ``quality`` and ``toxic`` (0 or 1); any may be null. ``doc_id`` is always
+    carried; columns named like a result are replaced. A document is good if its
     quality is 1 and it isn't toxic; labels with a null are left out. Equal documents score alike,
     and repeated rows come out as often as they came in.
     """
     good = labels.select("doc_id", F.expr("int(quality = 1 AND toxic = 0)").alias("good")).where("doc_id IS NOT NULL")
-    scored = score_documents(docs, co_train(docs, good, METADATA), METADATA, carry or ["doc_id"])
-    return scored.withColumn("kept", F.col("score") >= threshold)
+    carry = ["doc_id", *[name for name in carry or [] if name not in ("doc_id", "score", "kept")]]
+    features = document_features(docs, METADATA, carry)
+    return score_documents(features, co_train(features, good), carry).withColumn("kept", F.col("score") >= threshold)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

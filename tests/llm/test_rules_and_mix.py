@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm.source_mix import mix_sources, source_targets
 from rivulet.llm.text_outliers import judge_texts, robust_distances, text_statistics
@@ -125,3 +126,27 @@ def test_mix_keeps_columns_of_any_name(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, limit int, odds int, size int, copies int, copy int")
     assert {tuple(r) for r in mix(spark, docs, "").collect()} <= set(rows)
     assert mix_sources(docs).where("limit = 1 AND odds = 2").count() == 40
+
+
+def test_longer_documents_are_likelier_to_be_taken(spark):
+    """Over many seeds each length is taken as often as its inclusion probability says, and targets are met."""
+    sizes = [20, 200, 1000]
+    rows = [(i, "ab"[i % 2], "w " * sizes[i % 3]) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").cache()
+    taken, runs = {}, 8
+    for seed in range(runs):
+        out = mix_sources(docs, seed=seed).groupBy("source", "size", "source_size", "target").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).collect()
+        for source in "ab":
+            own = [r for r in out if r.source == source]
+            assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 1000
+            for r in own:
+                taken[source, r["size"]] = taken.get((source, r["size"]), 0) + r.copies / r.n / runs
+    for source, r in {r.source: r for r in out}.items():
+        times = r.target / r.source_size
+        chance = times - int(times)
+        length = {size: 1000 * size // (size + 500) for size in sizes}
+        usual = sum(size * length[size] for size in sizes) / sum(sizes)
+        for size in sizes:
+            expected = int(times) + chance + chance * (1 - chance) * (length[size] - usual) / 1000
+            assert abs(taken[source, size] - expected) < 0.05
+        assert taken[source, 20] < taken[source, 1000]
