@@ -18,7 +18,11 @@ from rivulet.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return classify_quality(docs, read_table(spark, folder, "labels"), carry=docs.columns).where("kept").select(docs.columns)
+    # the classifier adds a score and a verdict; documents may have columns of these names
+    own = {name: f"{name} of the document" for name in ("score", "kept") if name in docs.columns}
+    carried = docs.withColumnsRenamed(own)
+    judged = classify_quality(carried, read_table(spark, folder, "labels"), carry=carried.columns)
+    return judged.where("kept").select([F.col(f"`{own.get(name, name)}`").alias(name) for name in docs.columns])
 
 
 def with_ids(docs: DataFrame) -> DataFrame:
