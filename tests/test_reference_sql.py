@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import types as T
 
 from conftest import assert_same_rows, run_duckdb, to_pandas
-from rivulet.plans import audits
+from rivulet.plans import audits, flow_response, master_changes
 from rivulet.plans import raw_chemistry as rc
 
 CASES = [
@@ -109,6 +109,8 @@ NETWORK = [
     ("site_upstream_basins", bs.site_upstream_basins, bs.SITE_UPSTREAM_BASINS_SQL),
     ("rule_conflicts", audits.rule_conflicts, audits.RULE_CONFLICTS_SQL),
     ("series_losses", audits.series_losses, audits.SERIES_LOSSES_SQL),
+    ("concentration_discharge", flow_response.concentration_discharge, flow_response.CONCENTRATION_DISCHARGE_SQL),
+    ("master_changes", master_changes.master_changes, master_changes.MASTER_CHANGES_SQL),
 ]
 
 
