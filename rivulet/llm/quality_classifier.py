@@ -37,6 +37,12 @@ class Features(NamedTuple):
     cells: np.ndarray
     dense: np.ndarray
 
+    def parts(self, size: int = 500) -> Iterator[tuple[int, Features]]:
+        """Runs of rows with the position of their first one, so that work on all rows needs little memory."""
+        for low in range(0, len(self.begin) - 1, size):
+            begin = self.begin[low:low + size + 1]
+            yield low, Features(begin - begin[0], self.cells[begin[0]:begin[-1]], self.dense[low:low + size])
+
     def rows(self, chosen: np.ndarray) -> Features:
         sizes = np.diff(self.begin)[chosen]
         begin = np.concatenate([[0], np.cumsum(sizes)])
@@ -120,8 +126,12 @@ def fit(x: Features, y: np.ndarray, width: int, epochs: int = 12, rate: float =
     A cell counts by its log ratio between the classes, smoothed so that cells of a few rows weigh
     little; so rare but telling words outweigh the many words of no class.
     """
-    share, owner = y.mean(), np.repeat(y, np.diff(x.begin))
-    good, bad = (np.bincount(x.cells[owner == k], minlength=width) for k in (1, 0))
+    share, seen = y.mean(), np.zeros((2, width))
+    for low, part in x.parts():
+        owner = np.repeat(y[low:low + len(part.dense)], np.diff(part.begin))
+        for k in (0, 1):
+            seen[k] += np.bincount(part.cells[owner == k], minlength=width)
+    bad, good = seen
     ratio = np.log((good + 4 * share) * (1 - share) / ((bad + 4 * (1 - share)) * share))
     centre, spread = x.dense.mean(axis=0), x.dense.std(axis=0) + 1e-6
     model = LinearModel(np.zeros(width), np.zeros(x.dense.shape[1]), centre, spread, 0.0)
@@ -204,17 +214,18 @@ def _scores(features: DataFrame, models: list[LinearModel]) -> Column:
     shared = features.sparkSession.sparkContext.broadcast(models)
 
     def run(cells: pa.Array, looks: pa.Array, meta: pa.Array) -> pa.Array:
-        parts = [np.zeros((0, 2))]
-        for low in range(0, len(cells), 500):
-            views = _views(*[column[low:low + 500] for column in (cells, looks, meta)])
-            parts.append(np.column_stack([model.score(view) for model, view in zip(shared.value, views)]))
-        return _listed(np.concatenate(parts).ravel(), np.arange(len(cells) + 1) * 2)
+        scores = np.zeros((len(cells), 2))
+        for i, (model, view) in enumerate(zip(shared.value, _views(cells, looks, meta))):
+            for low, part in view.parts():
+                scores[low:low + len(part.dense), i] = model.score(part)
+        return _listed(scores.ravel(), np.arange(len(cells) + 1) * 2)
 
     run.__annotations__ = {"cells": pa.Array, "looks": pa.Array, "meta": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "array<double>")("cells", "looks", "meta")
 
 
 def _joined(parts: list[Features]) -> Features:
+    """The rows of all parts, copied out of the tables they came from."""
     sizes = np.concatenate([np.diff(part.begin) for part in parts])
     return Features(np.concatenate([[0], np.cumsum(sizes)]), np.concatenate([part.cells for part in parts]), np.concatenate([part.dense for part in parts]))
 
@@ -263,19 +274,24 @@ def co_train(features: DataFrame, labels: DataFrame, rounds: int = 3, sure: floa
     if min(np.bincount(y[known], minlength=2)[:2], default=0) == 0 or len(np.unique(y[aside])) < 2:
         return None
     widths = 1 << WORD_BITS, 1 << METADATA_BITS
-    lessons = [(view.rows(known), y[known]) for view in views]
+    pick = lambda view, rows: _joined([view.rows(rows[low:low + 500]) for low in range(0, len(rows), 500)] or [view.rows(rows)])
+    basics, tests = [pick(view, known) for view in views], [pick(view, np.flatnonzero(aside)) for view in views]
+    del table, views
+    lessons = [(basic, y[known]) for basic in basics]
     for turn in range(rounds + 1):
         models = [fit(x, goals, width) for (x, goals), width in zip(lessons, widths)]
         if turn == rounds:
             break
-        scales = [_calibrate(model.score(view)[aside, None], y[aside]) for model, view in zip(models, views)]
+        scales = [_calibrate(model.score(test)[:, None], y[aside]) for model, test in zip(models, tests)]
         chosen = F.broadcast(_surest(features, labels, models, scales, sure, most_chosen))
         table, others = _gathered(features.join(chosen, "c0").select("c0", "view", "good", "cells", "looks", "meta"), ["c0", "view"])
         view, good = table["view"].to_numpy(), table["good"].to_numpy()
         for i in range(2):
             taught = np.flatnonzero(view == 1 - i)
-            lessons[i] = _joined([views[i].rows(known), others[i].rows(taught)]), np.concatenate([y[known], good[taught]])
-    return QualityModel(*models, _calibrate(np.column_stack([m.score(v)[aside] for m, v in zip(models, views)]), y[aside]))
+            lessons[i] = _joined([basics[i], pick(others[i], taught)]), np.concatenate([y[known], good[taught]])
+        del table, others
+    pa.default_memory_pool().release_unused()
+    return QualityModel(*models, _calibrate(np.column_stack([model.score(test) for model, test in zip(models, tests)]), y[aside]))
 
 
 def score_documents(features: DataFrame, model: QualityModel | None, carry: list[str]) -> DataFrame:

@@ -131,9 +131,9 @@ def test_mix_keeps_columns_of_any_name(spark):
 def test_longer_documents_are_likelier_to_be_taken(spark):
     """Over many seeds each length is taken as often as its inclusion probability says, and targets are met."""
     sizes = [20, 200, 1000]
-    rows = [(i, "ab"[i % 2], "w " * sizes[i % 3]) for i in range(1200)]
+    rows = [(i, "ab"[i % 2], "w " * sizes[i % 3]) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").cache()
-    taken, runs = {}, 8
+    taken, runs = {}, 2
     for seed in range(runs):
         out = mix_sources(docs, seed=seed).groupBy("source", "size", "source_size", "target").agg(F.sum("copies").alias("copies"), F.count("*").alias("n")).collect()
         for source in "ab":
