@@ -23,3 +23,11 @@ def test_all_stages(spark, tmp_path):
     assert len({r.doc_id for r in rows}) > 100 and not {i for i, _ in planted} & {r.doc_id for r in rows}
     rows.sort(key=lambda r: r.start)
     assert [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(len(rows))]
+
+
+def test_quality_stage_keeps_columns_named_like_its_results(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(1, "one text", "en", "a", 8, 0.25, "yes"), (None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, score double, kept string")
+    out = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert out.columns == docs.columns and {tuple(r) for r in out.collect()} == set(rows)
