@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: Arrow functions on workers, and written intermediate tables."""
+"""Helpers shared by the text operators: Arrow functions on workers, and numbered rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.session import scratch_path, ship_package
+from rivulet.session import ship_package
+from rivulet.sources.tables import written
 
 
 def map_arrow(frame: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
@@ -17,16 +18,6 @@ def map_arrow(frame: DataFrame, function: Callable, schema: str | StructType) ->
     return frame.mapInArrow(function, schema)
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs the tasks it ran, not the steps before the table.
-    """
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def numbered(frame: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number the rows 1, 2, 3... in the given order, without sorting them all in one task.
 
