@@ -6,10 +6,11 @@ in time (half-window 7 years, widened near the ends of the sample record), ln Q
 (0.5 year); windows grow by 10 % until at least 45 samples and 45 uncensored samples carry weight.
 
 Work split:
-* Spark cuts each series' grid into one-year slabs of nodes and joins the series' samples to
-  every slab (a window may grow over the whole record, so each slab sees all of them; a series
+* Spark cuts each series' grid into one-year slabs of nodes and joins the series' record to
+  them (a window may grow over the whole record, so each slab sees all of it; a series
   holds at most one sample per day, so this is bounded by the calendar, not by the data size);
-* one grouped pandas function per (series, slab) finds each node's window, the kernel weights
+  slabs of short records share one copy, those of long ones are dealt out to many tasks;
+* a grouped pandas function finds each node's window, the kernel weights
   and the weighted least-squares solution with numpy, and solves nodes whose window holds a
   censored sample by the left-censored likelihood;
 * daily and flow-normalized estimates interpolate one series' grid at its days in a cogrouped
@@ -78,6 +79,7 @@ def grid_meta(samples: DataFrame, days: DataFrame) -> DataFrame:
 
 SLAB_STEPS = 16               # time nodes per slab: one year of the grid per task
 NODE_SAMPLE_CELLS = 1_000_000  # nodes x samples fitted at once inside a task
+PIECE_SAMPLES = 20_000        # samples x slabs that one row of work holds
 FAILED_NODE = -1              # time node of the row that stands for a slab whose fit failed
 
 
@@ -104,27 +106,36 @@ def fit_nodes(slab, ts: np.ndarray, qs: np.ndarray, y: np.ndarray, uncen: np.nda
     return {"i": ii[fitted].astype("int32"), "j": jj[fitted].astype("int32"), "yhat": yhat[fitted], "se": se[fitted], "censored": cens[fitted]}
 
 
+def _columns(row: pd.Series) -> tuple[np.ndarray, ...]:
+    """The record in a row of ``in_pieces``: t, lnq, y and uncen."""
+    return *[np.asarray(row[c], dtype=float) for c in ("t", "lnq", "y")], np.asarray(row["uncen"], dtype=bool)
+
+
 def _slab_fitter(min_obs: int, min_uncen: int, keep_going: bool):
-    """A grouped function fitting the nodes of one series' slab."""
-    def fit_slab(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        nodes = fit_nodes(first, pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float), pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool), min_obs, min_uncen)
-        return pd.DataFrame({k: first[k] for k in KEY} | nodes)
+    """A grouped function fitting the nodes of some slabs of one series."""
+    failed = {"i": [FAILED_NODE], "j": [0], "yhat": [np.nan], "se": [np.nan], "censored": [False]}
 
-    def fit_or_mark(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit_slab(slab, record) -> dict:
+        if not keep_going:
+            return fit_nodes(slab, *record, min_obs, min_uncen)
         try:
-            nodes = fit_slab(pdf)
-            if np.isfinite(nodes["yhat"]).all():
-                return nodes
+            nodes = fit_nodes(slab, *record, min_obs, min_uncen)
+            return nodes if np.isfinite(nodes["yhat"]).all() else failed
         except (ValueError, ArithmeticError, np.linalg.LinAlgError):
-            pass
-        return pd.DataFrame([{k: pdf[k].iloc[0] for k in KEY} | {"i": FAILED_NODE, "j": 0, "yhat": np.nan, "se": np.nan, "censored": False}])
+            return failed
 
-    return fit_or_mark if keep_going else fit_slab
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = pdf.iloc[0]
+        record = _columns(row)
+        parts = [pd.DataFrame(fit_slab(slab, record)) for slab in row["slabs"]]
+        return pd.concat(parts, ignore_index=True).assign(**{k: row[k] for k in KEY})[[*KEY, *parts[0].columns]]
+
+    return fit
 
 
 NODE_SCHEMA = "i int, j int, yhat double, se double, censored boolean"
 
+
 def _with_conc(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("conc_hat", F.exp(F.col("yhat") + F.col("se") * F.col("se") / 2))
 
@@ -137,9 +148,30 @@ def fit_slabs(samples: DataFrame, slabs: DataFrame, min_obs: int = MIN_OBS, min_
     Output: stream_id, variable, i, j, yhat, se, censored, conc_hat.
     """
     ship_package(samples.sparkSession)
-    work = slabs.join(samples.select(*KEY, "t", "lnq", "y", "uncen"), KEY)
+    work = in_pieces(samples, slabs.select(*KEY, F.struct("i_lo", "i_hi", "n_t", "t_lo", "lq_lo", "lq_step").alias("slab")))
     schema = "stream_id string, variable string, " + NODE_SCHEMA
-    return _with_conc(work.groupBy(*KEY, "i_lo").applyInPandas(_slab_fitter(min_obs, min_uncen, keep_going), schema))
+    return _with_conc(work.groupBy(*KEY, "piece").applyInPandas(_slab_fitter(min_obs, min_uncen, keep_going), schema))
+
+
+def in_pieces(samples: DataFrame, slabs: DataFrame) -> DataFrame:
+    """Rows of a series' record and some of its slabs (``slab``, gathered as ``slabs``), numbered by ``piece``.
+
+    A piece holds at least one slab and otherwise about ``PIECE_SAMPLES`` samples times slabs: a short record
+    travels once for all its slabs, a long one is shared out among tasks.
+    """
+    record = series_records(samples).select(*KEY, *[F.col(f"record.{c}").alias(c) for c in ("date", "t", "lnq", "y", "uncen")])
+    work = slabs.groupBy(*KEY).agg(F.array_sort(F.collect_list("slab")).alias("all")).join(record, KEY)
+    held = F.greatest(F.lit(1), F.floor(PIECE_SAMPLES / F.size("t"))).cast("int")
+    work = work.withColumn("held", held).withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.size("all") - 1) / F.col("held")).cast("int"))))
+    work = work.withColumn("slabs", F.slice("all", F.col("piece") * F.col("held") + 1, F.col("held"))).drop("all", "held")
+    return spread(work, *KEY, "piece")
+
+
+def spread(work: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that stand for much work out to all cores; by their few bytes, adaptive execution would merge them."""
+    spark = work.sparkSession
+    parts = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return work.repartition(parts, *keys)
 
 
 def series_records(samples: DataFrame) -> DataFrame:
@@ -167,10 +199,7 @@ def fit_draws(samples: DataFrame, slabs: DataFrame, draws: DataFrame, min_obs: i
     ship_package(samples.sparkSession)
     record = series_records(samples).select(*KEY, *[F.col(f"record.{c}").alias(c) for c in ("t", "lnq", "y", "uncen")])
     batches = draws.groupBy(*KEY, F.floor(F.col("rep") / batch).alias("batch")).agg(F.collect_list(F.struct("rep", "times")).alias("draws"))
-    # few bytes mean much work here: a fixed number of partitions keeps adaptive execution from merging them
-    spark = samples.sparkSession
-    parts = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    work = slabs.join(batches, KEY).join(record, KEY).repartition(parts, *KEY, "batch", "i_lo")
+    work = spread(slabs.join(batches, KEY).join(record, KEY), *KEY, "batch", "i_lo")
     return _with_conc(work.groupBy(*KEY, "batch", "i_lo").applyInPandas(fit, "stream_id string, variable string, rep int, " + NODE_SCHEMA))
 
 
@@ -178,10 +207,9 @@ def fit_surface(samples: DataFrame, days: DataFrame, min_obs: int = MIN_OBS,
                 min_uncen: int = MIN_UNCEN, keep_going: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fitted grid per series: (surface rows i, j, yhat, se, censored, conc_hat; grid extents).
 
-    Each series' grid is cut into slabs of one year of time nodes; the series' samples are
-    joined to every slab (windows may grow over the whole record, so no sample is left out) and
-    one grouped pandas function fits a slab's nodes.  A long, dense river becomes one task per
-    year instead of one huge task.
+    Each series' grid is cut into slabs of one year of time nodes, and the series' whole record is
+    joined to them (windows may grow over all of it, so no sample is left out).  A long, dense river
+    becomes many tasks of a few years instead of one huge task.
     """
     meta = grid_meta(samples, days)
     slabs = meta.withColumn("i_lo", F.explode(F.sequence(F.lit(0), F.col("n_t") - 1, F.lit(SLAB_STEPS))))
@@ -190,25 +218,25 @@ def fit_surface(samples: DataFrame, days: DataFrame, min_obs: int = MIN_OBS,
 
 
 def _fit_without_own_sample(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Estimates at the samples of one year, each from all other samples of its series."""
-    ts, qs = pdf["t"].to_numpy(float), pdf["lnq"].to_numpy(float)
-    y, uncen = pdf["y"].to_numpy(float), pdf["uncen"].to_numpy(bool)
-    own = np.nonzero(np.floor(ts) == float(pdf["slab"].iloc[0]))[0]
+    """Estimates at the samples of some years, each from all other samples of its series."""
+    row = pdf.iloc[0]
+    ts, qs, y, uncen = _columns(row)
     step = max(1, NODE_SAMPLE_CELLS // len(ts))
     need = _needed(uncen, MIN_OBS, MIN_UNCEN, spare=1)
-    parts = [local_fit(ts[k], qs[k], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON, *need, GROWTH, left_out=k)
-             for k in (own[a:a + step] for a in range(0, len(own), step))]
-    yhat, se, _, fitted = (np.concatenate([p[k] for p in parts]) for k in range(4))
-    out = pdf.iloc[own][[*KEY, "date"]].assign(yhat=yhat, se=se)
-    return out[fitted]
+    out = []
+    for year in row["slabs"]:
+        own = np.nonzero(np.floor(ts) == year)[0]
+        for k in (own[a:a + step] for a in range(0, len(own), step)):
+            yhat, se, _, fitted = local_fit(ts[k], qs[k], ts, qs, y, uncen, W_YEARS, W_LOGQ, W_SEASON, *need, GROWTH, left_out=k)
+            out.append(pd.DataFrame({"date": np.asarray(row["date"])[k], "yhat": yhat, "se": se})[fitted])
+    return pd.concat(out, ignore_index=True).assign(**{k: row[k] for k in KEY})[[*KEY, "date", "yhat", "se"]]
 
 
 def leave_one_out(samples: DataFrame) -> DataFrame:
     """(stream_id, variable, date, yhat, se): each sample day estimated without its own sample."""
     ship_package(samples.sparkSession)
-    slabs = samples.select(*KEY, F.floor("t").alias("slab")).distinct()
-    work = slabs.join(samples.select(*KEY, "date", "t", "lnq", "y", "uncen"), KEY)
-    return work.groupBy(*KEY, "slab").applyInPandas(
+    work = in_pieces(samples, samples.select(*KEY, F.floor("t").alias("slab")).distinct())
+    return work.groupBy(*KEY, "piece").applyInPandas(
         _fit_without_own_sample, "stream_id string, variable string, date date, yhat double, se double")
 
 

@@ -203,43 +203,44 @@ def censored_fit_shared(w: np.ndarray, x: np.ndarray, y: np.ndarray, uncen: np.n
     sigma = np.maximum(np.sqrt((w * r * r).sum(axis=1) / np.maximum(w.sum(axis=1), 1e-300)), 1e-6)
     gam, th = beta / sigma[:, None], 1.0 / sigma
 
-    def loglik(gam, th):
-        quad = th * th * ayy - 2 * th * np.einsum("na,na->n", gam, axy) + np.einsum("na,nab,nb->n", gam, axx, gam)
+    def loglik(at, gam, th):
+        quad = th * th * ayy[at] - 2 * th * (gam * axy[at]).sum(axis=1) + ((axx[at] @ gam[..., None])[..., 0] * gam).sum(axis=1)
         z = th[:, None] * yc[None, :] - gam @ xc.T
-        return nu * np.log(th) - 0.5 * quad + (wc * _log_cdf(z)).sum(axis=1)
+        return nu[at] * np.log(th) - 0.5 * quad + (wc[at] * _log_cdf(z)).sum(axis=1)
 
-    ll = loglik(gam, th)
-    active = np.ones(n, dtype=bool)
+    at = np.arange(n)             # the nodes that still move; only they are worked on
+    ll = loglik(at, gam, th)
     for _ in range(iters):
-        z = th[:, None] * yc[None, :] - gam @ xc.T
+        g0, t0, wa = gam[at], th[at], wc[at]
+        z = t0[:, None] * yc[None, :] - g0 @ xc.T
         lam = mills(z)
-        d = lam * (z + lam)
-        g_gam = th[:, None] * axy - np.einsum("nab,nb->na", axx, gam) - (wc * lam) @ xc
-        g_th = nu / th - th * ayy + np.einsum("na,na->n", gam, axy) + (wc * lam) @ yc
-        h = np.empty((n, 6, 6))
-        h[:, :5, :5] = -axx - weighted_cross(wc * d, xc)
-        h[:, :5, 5] = h[:, 5, :5] = axy + (wc * d * yc[None, :]) @ xc
-        h[:, 5, 5] = -nu / (th * th) - ayy - (wc * d) @ (yc * yc)
-        g = np.concatenate([g_gam, g_th[:, None]], axis=1)
+        d = wa * lam * (z + lam)
+        lam = wa * lam
+        g = np.empty((len(at), 6))
+        g[:, :5] = t0[:, None] * axy[at] - (axx[at] @ g0[..., None])[..., 0] - lam @ xc
+        g[:, 5] = nu[at] / t0 - t0 * ayy[at] + (g0 * axy[at]).sum(axis=1) + lam @ yc
+        h = np.empty((len(at), 6, 6))
+        h[:, :5, :5] = -axx[at] - weighted_cross(d, xc)
+        h[:, :5, 5] = h[:, 5, :5] = axy[at] + (d * yc[None, :]) @ xc
+        h[:, 5, 5] = -nu[at] / (t0 * t0) - ayy[at] - d @ (yc * yc)
         step = -np.linalg.solve(h - np.eye(6)[None] * 1e-12, g[..., None])[..., 0]
-        step[~active] = 0.0
-        t = np.ones(n)
+        t, new_ll = np.zeros(len(at)), ll[at]
+        halving, size = np.arange(len(at)), 1.0
         for _ in range(12):
-            new_th = th + t * step[:, 5]
+            new_th = t0[halving] + size * step[halving, 5]
             ok = new_th > 0
-            new_ll = np.where(ok, loglik(gam + t[:, None] * step[:, :5], np.where(ok, new_th, th)), -np.inf)
-            better = new_ll >= ll - 1e-10 * np.abs(ll)
-            if better.all():
+            tried = np.where(ok, loglik(at[halving], g0[halving] + size * step[halving, :5], np.where(ok, new_th, t0[halving])), -np.inf)
+            old = ll[at[halving]]
+            better = tried >= old - 1e-10 * np.abs(old)
+            t[halving[better]], new_ll[halving[better]] = size, tried[better]
+            halving, size = halving[~better], size / 2
+            if not len(halving):
                 break
-            t = np.where(better, t, t / 2)
-        else:
-            # no ascent left at working precision: the node has converged
-            t = np.where(better, t, 0.0)
-            active &= better
-        gam, th = gam + t[:, None] * step[:, :5], th + t * step[:, 5]
-        ll = np.maximum(ll, loglik(gam, th))
-        active &= np.max(np.abs(t[:, None] * step), axis=1) > 1e-10
-        if not active.any():
+        # nodes without an ascent at working precision keep t = 0: they have converged
+        gam[at], th[at] = g0 + t[:, None] * step[:, :5], t0 + t * step[:, 5]
+        ll[at] = np.maximum(ll[at], new_ll)
+        at = at[np.max(np.abs(t[:, None] * step), axis=1) > 1e-10]
+        if not len(at):
             break
     sigma = 1.0 / th
     return gam * sigma[:, None], sigma

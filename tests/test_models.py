@@ -97,6 +97,16 @@ def test_block_bootstrap_replicates(series):
     assert reps.exceptAll(again).count() == 0 and again.exceptAll(reps).count() == 0
 
 
+def test_slabs_of_a_short_record_share_one_copy_and_long_ones_are_dealt_out(series, monkeypatch):
+    slabs = series[0].select(*W.KEY, F.floor("t").alias("slab")).distinct()
+    years = sorted(r["slab"] for r in slabs.collect())
+    whole = W.in_pieces(series[0], slabs)
+    assert whole.rdd.getNumPartitions() >= 16 and [r["slabs"] for r in whole.collect()] == [years]
+    monkeypatch.setattr(W, "PIECE_SAMPLES", 2 * series[0].count())
+    pieces = [r["slabs"] for r in W.in_pieces(series[0], slabs).orderBy("piece").collect()]
+    assert len(pieces) == (len(years) + 1) // 2 and sum(pieces, []) == years
+
+
 def test_kalman_estimates_pass_through_uncensored_samples(series):
     samples, _, _, _, daily = series
     k = W.kalman_daily(daily, samples)
