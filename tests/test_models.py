@@ -3,6 +3,7 @@ year means, residual-carrying estimates, block bootstrap, and report ratio rows.
 
 import datetime as dt
 import math
+import pathlib
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from rivulet.operators import wrtds as W
 from rivulet.operators.wrtds_math import local_fit
 from rivulet.plans import bootstrap as B
 from rivulet.plans import reports as R
+from rivulet.session import checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +99,14 @@ def test_block_bootstrap_replicates(series):
     assert reps.exceptAll(again).count() == 0 and again.exceptAll(reps).count() == 0
 
 
+def test_replicates_are_stored_as_places_of_blocks(series, spark):
+    folder = pathlib.Path(checkpoint_dir(spark))
+    stored = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    before = stored()
+    assert B.draw_blocks(series[0], n_boot=100).count() == 100 * series[0].count()
+    assert stored() - before < 300_000
+
+
 def test_slabs_of_a_short_record_share_one_copy_and_long_ones_are_dealt_out(series, monkeypatch):
     slabs = series[0].select(*W.KEY, F.floor("t").alias("slab")).distinct()
     years = sorted(r["slab"] for r in slabs.collect())
