@@ -85,6 +85,12 @@ def test_pair_nodes_fit_like_the_full_surface(series):
     assert j.where(~F.col("s.censored") & (err > 1e-9)).count() == 0
 
 
+def test_year_weights_shuffle_days_but_not_their_pairs(series):
+    samples, days, _, meta, _ = series
+    plan = B.year_weights(days, meta, B.pair_years(samples))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 def test_block_bootstrap_replicates(series):
     samples = series[0]
     n = samples.count()
