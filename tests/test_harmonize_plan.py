@@ -12,3 +12,8 @@ def test_filters_do_not_repeat_the_reading_of_texts(spark, sf001):
 def test_raw_rows_are_harmonized_once_below_a_join(spark, sf001):
     plan = crop_to_limits(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract(sample_date") == 1
+
+
+def test_eligibility_reads_a_stored_master(spark, sf001):
+    plan = hz.eligible_streams(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(sample_date" not in plan
