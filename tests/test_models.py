@@ -134,6 +134,16 @@ def test_kalman_estimates_pass_through_uncensored_samples(series):
     assert k.where((F.col("conc_kalman") <= 0) | F.col("conc_kalman").isNull()).count() == 0
 
 
+def test_residuals_are_carried_in_the_daily_pass_but_not_from_blanked_days(series):
+    samples, days, surface, meta, daily = series
+    apart = W.kalman_daily(daily, samples).select(*W.KEY, "date", F.col("conc_kalman").alias("apart"))
+    both = W.daily_estimates(surface, meta, days, samples).join(apart, W.KEY + ["date"])
+    assert both.count() == daily.count()
+    assert both.where(F.abs(F.col("conc_kalman") / F.col("apart") - 1) > 1e-9).isEmpty()
+    none_left = W.daily_estimates(surface, meta, days.withColumn("blanked", F.col("date") < "2100-01-01"), samples)
+    assert none_left.where("blanked AND conc IS NULL AND fn_flux IS NULL AND conc_kalman IS NULL").count() == daily.count()
+
+
 def test_ratio_rows(spark):
     rows = [("A__x", 2001, 1, "NOx", 10.0), ("A__x", 2001, 1, "NH4", 5.0), ("A__x", 2001, 1, "NO3", 7.0),
             ("A__x", 2001, 1, "DSi", 30.0), ("A__x", 2001, 1, "P", 0.0),
