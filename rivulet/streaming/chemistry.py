@@ -5,20 +5,23 @@ Per micro-batch:
    against the history of the files the batch touches, the only part of it that is read;
 2. append the new distinct rows to the history;
 3. recompute the master for the touched source files only (every daily mean and outlier group
-   lies inside one file) and replace those files' partitions of the master by dynamic overwrite;
+   lies inside one file) and add their rows to the log of the master, whose readers take each file's
+   latest batch; the log has a folder per hash of the site group, so its number of files doesn't
+   follow the number of source files;
 4. for the daily collapse, recompute the touched streams and log them under ``batch_id=<id>``;
    readers take each stream's latest batch, so updated days are emitted as late rows arrive.
 
 The stream's checkpoint and the idempotent batch writes make a restart neither lose nor repeat
-rows; untouched master partitions stay readable throughout.
+rows; the master stays readable throughout.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.plans.harmonize import MASTER_KEY, collapse_daily, harmonize_rows
 from rivulet.session import scratch_path
@@ -34,40 +37,45 @@ class ChemistryIngest:
 
     def __init__(self, spark: SparkSession, folder: str, state: str, collapse: bool = False):
         self.spark, self.folder, self.state, self.collapse = spark, folder, state.rstrip("/"), collapse
-        self.master_path = f"{self.state}/master"
+        self.master = master_log(spark, state)
         self.collapse_path = f"{self.state}/collapse"
         first_batch = lambda rows: rows.groupBy(RAW_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
         self.history = KeyedHistory(spark, f"{self.state}/raw", read_table(spark, folder, "chem_obs").select(RAW_COLUMNS).schema, "source_file", first_batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        buckets = self.history.buckets_of(batch)
         new = batch.select(*RAW_COLUMNS).dropDuplicates()
-        buckets = self.history.buckets_of(new)
         seen = self.history.read(buckets, batch_id - 1).join(new.select("source_file").distinct(), "source_file", "left_semi").select(*RAW_COLUMNS)
         cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(seen[c]) for c in RAW_COLUMNS])
         self.history.append(new.join(seen, cond, "left_anti"), batch_id)
         store = self.history.read(buckets, batch_id)
         touched = store.where(F.col("batch_id") == batch_id).select("source_file").distinct()
-        master = harmonize_rows(self.spark, self.folder, store.join(touched, "source_file", "left_semi").select(*RAW_COLUMNS))
-        (master.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("lter", "source_file").parquet(self.master_path))
+        self.master.append(harmonize_rows(self.spark, self.folder, store.join(touched, "source_file", "left_semi").select(*RAW_COLUMNS)), batch_id)
         if self.collapse:
             # a stream's rows may lie in other files of its site group
-            streams = master.select("lter", "stream_name").distinct().persist()
-            groups = [r.lter for r in streams.select("lter").distinct().collect()]
-            current = read_master(self.spark, self.state).where(F.col("lter").isin(groups)).join(streams, ["lter", "stream_name"], "left_semi")
+            streams = self.master.read(upto=batch_id).where(F.col("batch_id") == batch_id).select("lter", "stream_name").distinct().persist()
+            current = latest_of_files(self.master.read(self.master.buckets_of(streams), batch_id)).join(streams, ["lter", "stream_name"], "left_semi")
             write_batch_partition(collapse_daily(current), self.collapse_path, batch_id)
             streams.unpersist()
         self.history.compact(batch_id)
+        self.master.compact(batch_id)
 
 
-MASTER_SCHEMA = "stream_name STRING, date DATE, variable STRING, units STRING, value DOUBLE, lter STRING, source_file STRING"
+def latest_of_files(log: DataFrame) -> DataFrame:
+    """For each source file of a site group the master rows of the latest batch that recomputed it."""
+    latest = log.groupBy("lter", "source_file").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(latest, ["lter", "source_file", "batch_id"], "left_semi")
+
+
+def master_log(spark: SparkSession, state: str) -> KeyedHistory:
+    """The log of recomputed master rows below a state folder."""
+    schema = StructType.fromDDL("source_file string, lter string, stream_name string, date date, variable string, units string, value double")
+    return KeyedHistory(spark, f"{state.rstrip('/')}/master", schema, "lter", latest_of_files)
 
 
 def read_master(spark: SparkSession, state: str) -> DataFrame:
     """The incrementally kept chemistry master (same columns as the batch master)."""
-    df = (spark.read.schema(MASTER_SCHEMA).option("basePath", f"{state.rstrip('/')}/master")
-          .parquet(f"{state.rstrip('/')}/master"))
-    return df.select(*MASTER_KEY, "units", "value")
+    return latest_of_files(master_log(spark, state).read()).select(*MASTER_KEY, "units", "value")
 
 
 def read_collapse(spark: SparkSession, state: str) -> DataFrame:

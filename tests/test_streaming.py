@@ -49,6 +49,15 @@ def test_chemistry_ingest_batches_and_restart(spark, sf001):
                      date_cols=["date"])
 
 
+def test_stored_master_has_fewer_folders_than_source_files(spark, sf001):
+    state = tempfile.mkdtemp(prefix="rivulet-state-")
+    sch.run_chemistry_ingest(spark, sf001, state)
+    n_files = sch.read_master(spark, state).select("source_file").distinct().count()
+    folders = [path for path, names, _ in os.walk(os.path.join(state, "master")) if not names]
+    groups = sch.read_master(spark, state).select("lter").distinct().count()
+    assert len(folders) <= groups < n_files
+
+
 def test_discharge_ingest_batches_and_restart(spark, sf001):
     root, later = _landing(spark, sf001, "flow_obs", [0, 1, 2], [3, 4, 5])
     state = tempfile.mkdtemp(prefix="rivulet-state-")
