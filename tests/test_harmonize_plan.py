@@ -17,3 +17,8 @@ def test_raw_rows_are_harmonized_once_below_a_join(spark, sf001):
 def test_eligibility_reads_a_stored_master(spark, sf001):
     plan = hz.eligible_streams(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_extract(sample_date" not in plan
+
+
+def test_the_master_is_shuffled_once_for_repeats_and_once_by_series(spark, sf001):
+    plan = hz.harmonize_chemistry(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
