@@ -14,6 +14,7 @@ from rivulet.functions.dates import water_year
 from rivulet.operators import wrtds as W
 from rivulet.operators.wrtds_math import local_fit
 from rivulet.plans import bootstrap as B
+from rivulet.plans import models as M
 from rivulet.plans import reports as R
 from rivulet.session import checkpoint_dir
 
@@ -266,3 +267,10 @@ def test_a_failing_slab_is_marked(series):
     marked, _ = W.fit_surface(broken, days, keep_going=True)
     rows = marked.select("i", "yhat").collect()
     assert all(r["i"] == W.FAILED_NODE for r in rows) and rows
+
+
+def test_daily_estimates_read_once_are_not_stored(series, spark, sf001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(M, "written", lambda frame, name: stored.append(name) or frame)
+    M.fit_series(spark, sf001, *series[:2], keep_daily=False)
+    assert "daily" not in stored
