@@ -269,8 +269,9 @@ def test_a_failing_slab_is_marked(series):
     assert all(r["i"] == W.FAILED_NODE for r in rows) and rows
 
 
-def test_daily_estimates_read_once_are_not_stored(series, spark, sf001, monkeypatch):
+def test_daily_estimates_read_once_are_not_stored_and_predictions_are_made_once(series, spark, sf001, monkeypatch):
     stored = []
     monkeypatch.setattr(M, "written", lambda frame, name: stored.append(name) or frame)
-    M.fit_series(spark, sf001, *series[:2], keep_daily=False)
-    assert "daily" not in stored
+    f = M.fit_series(spark, sf001, *series[:2], keep_daily=False)
+    assert M.error_stats(f).columns and M.bias(f).columns
+    assert "daily" not in stored and stored.count("predictions") == 1
