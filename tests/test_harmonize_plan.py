@@ -1,6 +1,7 @@
 """What the plans of the chemistry master must not do twice."""
 
 from rivulet.plans import harmonize as hz
+from rivulet.plans.discharge import harmonize_discharge
 from rivulet.plans.sites import crop_to_limits
 
 
@@ -22,3 +23,8 @@ def test_eligibility_reads_a_stored_master(spark, sf001):
 def test_the_master_is_shuffled_once_for_repeats_and_once_by_series(spark, sf001):
     plan = hz.harmonize_chemistry(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_gauge_dates_are_read_once(spark, sf001):
+    plan = harmonize_discharge(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("M/d/yyyy") == 1
