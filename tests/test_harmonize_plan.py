@@ -28,3 +28,13 @@ def test_the_master_is_shuffled_once_for_repeats_and_once_by_series(spark, sf001
 def test_gauge_dates_are_read_once(spark, sf001):
     plan = harmonize_discharge(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("M/d/yyyy") == 1
+
+
+def below_first_shuffle(frame) -> str:
+    """The step whose rows the shuffle of raw rows takes."""
+    lines = frame._jdf.queryExecution().executedPlan().toString().splitlines()
+    return lines[next(n for n, line in enumerate(lines) if "Exchange hashpartitioning" in line and "line_no" in line) + 1]
+
+
+def test_repeats_are_looked_for_in_the_parts_of_a_shuffle(spark, sf001):
+    assert "Aggregate" not in below_first_shuffle(hz.harmonize_chemistry(spark, sf001))
