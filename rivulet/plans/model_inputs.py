@@ -35,8 +35,8 @@ class ModelInputs:
 def build_inputs(spark: SparkSession, folder: str) -> ModelInputs:
     checkpoint_dir(spark)
     sites = read_table(spark, folder, "sites")
-    # both masters feed several branches below: materialize each once in the checkpoint folder
-    master = written(hz.harmonize_chemistry(spark, folder), "chemistry")
+    master = hz.harmonize_chemistry(spark, folder, U.MODEL_VARIABLES)
+    # discharge feeds several branches below: materialize it once in the checkpoint folder
     disc = written(dq.harmonize_discharge(spark, folder), "discharge")
     measured = disc.where(F.col("q_cms").isNotNull())
 
@@ -45,7 +45,7 @@ def build_inputs(spark: SparkSession, folder: str) -> ModelInputs:
 
     # chemistry: year crop, nutrients in uM, mean over files per day, mg/L, remarks
     chem = hz.with_rules(master, spark, folder).where(hz.inside_limits()).drop("rules")
-    chem = chem.where((F.col("units") == "uM") & F.col("variable").isin(*U.MODEL_VARIABLES)).join(streams, STREAM, "left_semi")
+    chem = chem.where(F.col("units") == "uM").join(streams, STREAM, "left_semi")
     # phosphate and soluble reactive phosphorus are one series
     chem = chem.withColumn("variable", U.output_variable("variable")).groupBy(*SERIES, "date").agg(F.avg("value").alias("um"))
     mdl = broadcast_if_small(sites.select(F.col("lter").alias("s_lter"), F.col("stream_name").alias("s_stream"),

@@ -1,5 +1,7 @@
 """What the plans of the chemistry master must not do twice."""
 
+from pyspark.sql import functions as F
+
 from rivulet.plans import harmonize as hz
 from rivulet.plans.discharge import harmonize_discharge
 from rivulet.plans.sites import crop_to_limits
@@ -38,3 +40,11 @@ def below_first_shuffle(frame) -> str:
 
 def test_repeats_are_looked_for_in_the_parts_of_a_shuffle(spark, sf001):
     assert "Aggregate" not in below_first_shuffle(hz.harmonize_chemistry(spark, sf001))
+
+
+def test_some_variables_are_harmonized_as_in_the_whole_master(spark, sf001):
+    some = hz.harmonize_chemistry(spark, sf001, ("NO3", "PO4"))
+    whole = hz.harmonize_chemistry(spark, sf001).where(F.col("variable").isin("NO3", "PO4"))
+    key = lambda row: tuple(map(str, row[:5]))
+    some, whole = [sorted(df.withColumn("value", F.round("value", 9)).collect(), key=key) for df in (some, whole)]
+    assert some and some == whole
