@@ -48,3 +48,7 @@ def test_some_variables_are_harmonized_as_in_the_whole_master(spark, sf001):
     key = lambda row: tuple(map(str, row[:5]))
     some, whole = [sorted(df.withColumn("value", F.round("value", 9)).collect(), key=key) for df in (some, whole)]
     assert some and some == whole
+
+
+def test_rows_of_unused_variables_are_not_shuffled(spark, sf001):
+    assert "LeftSemi" in below_first_shuffle(hz.monthly_chem_ratios(spark, sf001))
