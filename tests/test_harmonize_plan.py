@@ -51,4 +51,5 @@ def test_some_variables_are_harmonized_as_in_the_whole_master(spark, sf001):
 
 
 def test_rows_of_unused_variables_are_not_shuffled(spark, sf001):
-    assert "LeftSemi" in below_first_shuffle(hz.monthly_chem_ratios(spark, sf001))
+    for job in (hz.monthly_chem_ratios, hz.export_wide_chemistry):
+        assert "LeftSemi" in below_first_shuffle(job(spark, sf001))
